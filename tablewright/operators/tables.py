@@ -57,6 +57,10 @@ def write_table(
     mode = mode.lower()
     if mode not in SAVE_MODES:
         raise ValueError(f"unknown save mode {mode!r}")
+    if dynamic and spec.is_ingestion_time:
+        raise ValueError(
+            f"{spec.name}: dynamic partition overwrite is not supported on ingestion-time partitioned tables"
+        )
     write_id = write_id or uuid.uuid4().hex[:12]
     out = df
     writer_opts = {}

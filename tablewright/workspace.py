@@ -54,3 +54,30 @@ def reread(spark: SparkSession, df: DataFrame, path: str, fmt: str = "parquet")
     """
     df.write.mode("errorifexists").format(fmt).save(path)
     return spark.read.format(fmt).load(path)
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def remove_own(spark: SparkSession, path: str, made_by: str) -> None:
+    """Remove a folder this job run made itself. ``made_by`` is the run folder from ``run_dir``;
+    anything outside it is refused."""
+    norm = os.path.normpath(path)
+    if not norm.startswith(os.path.normpath(made_by) + os.sep):
+        raise ValueError(f"refusing to remove {path!r}: not inside this run's folder {made_by!r}")
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Total size in bytes of the files under ``path``."""
+    fs, p = _fs_path(spark, path)
+    return int(fs.getContentSummary(p).getLength())
