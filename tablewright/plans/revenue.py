@@ -1,15 +1,13 @@
 """Monthly revenue of a month-partitioned orders table after a dynamic overwrite.
 
 The job writes ``orders`` partitioned by the month of ``o_orderdate``,
-dynamically overwrites the months that corrected rows touch (prices of
-March and April 1997 raised by 10%, pending orders left out), reads a date
+dynamically overwrites the months that corrected rows touch, reads a date
 range back touching only the partitions in range, and sums revenue by month.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +15,6 @@ from pyspark.sql import functions as F
 from ..operators.partitioning import PARTITION_COLUMN
 from ..operators.tables import read_table, write_table
 from ..spec import TableSpec
-from ..workspace import run_dir, table
 
 ORDERS_BY_MONTH = TableSpec(name="sales.orders_by_month", partition_field="o_orderdate", partition_type="MONTH")
 
@@ -27,15 +24,6 @@ def ntz(text: str):
     return F.lit(text).cast("timestamp_ntz")
 
 
-def price_corrections(orders: DataFrame, first: str, stop: str, factor: float) -> DataFrame:
-    """Orders dated in [first, stop) with prices scaled by ``factor``; pending ('P') orders are left out."""
-    return orders.where(
-        (F.col("o_orderdate") >= ntz(first))
-        & (F.col("o_orderdate") < ntz(stop))
-        & ~F.col("o_orderstatus").eqNullSafe(F.lit("P"))
-    ).withColumn("o_totalprice", F.col("o_totalprice") * F.lit(factor))
-
-
 def monthly_revenue(orders_table: DataFrame, first: str, stop: str) -> DataFrame:
     """Revenue and order count per month for orders dated in [first, stop), reading only months in range."""
     first_id = dt.date.fromisoformat(first).strftime("%Y%m")
@@ -48,19 +36,19 @@ def monthly_revenue(orders_table: DataFrame, first: str, stop: str) -> DataFrame
     )
 
 
-def monthly_revenue_after_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write orders by month, dynamically overwrite the corrected months, sum revenue for a date range."""
-    orders = table(spark, data_dir, "orders")
-    path = os.path.join(run_dir(spark, "monthly-revenue"), "orders_by_month")
+def revenue_after_overwrite(
+    spark: SparkSession, orders: DataFrame, corrections: DataFrame, path: str, first: str, stop: str
+) -> DataFrame:
+    """Write ``orders`` by month to ``path``, dynamically overwrite the months ``corrections`` touch,
+    and sum revenue by month for orders dated in [first, stop), reading only the months in range."""
     write_table(orders, path, ORDERS_BY_MONTH, mode="errorifexists")
-    corrections = price_corrections(orders, "1997-03-01", "1997-05-01", 1.1)
     write_table(corrections, path, ORDERS_BY_MONTH, mode="overwrite", dynamic=True)
     stored = read_table(spark, path, orders.schema, ORDERS_BY_MONTH)
-    return monthly_revenue(stored, "1996-07-01", "1997-12-01")
+    return monthly_revenue(stored, first, stop)
 
 
 # Expected result in SQL: untouched months plus the corrections, summed by month.
-MONTHLY_REVENUE_AFTER_OVERWRITE_SQL = """
+REVENUE_AFTER_PRICE_CORRECTION_SQL = """
 WITH corrections AS (
   SELECT o_orderdate, o_totalprice * 1.1 AS o_totalprice
   FROM orders
