@@ -9,6 +9,7 @@ only ever removes what it wrote itself in the same run.
 from __future__ import annotations
 
 import os
+import sys
 import tempfile
 import uuid
 
@@ -81,3 +82,13 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     """Total size in bytes of the files under ``path``."""
     fs, p = _fs_path(spark, path)
     return int(fs.getContentSummary(p).getLength())
+
+
+def ship_by_value(fn) -> None:
+    """Let Python workers run ``fn`` without this package installed: its module is
+    serialised with the function instead of imported by name."""
+    module = sys.modules.get(getattr(fn, "__module__", ""), None)
+    if module is not None and module.__name__.split(".")[0] == __name__.split(".")[0]:
+        from pyspark import cloudpickle
+
+        cloudpickle.register_pickle_by_value(module)
