@@ -2,8 +2,10 @@
 read back under a declared schema with Hive-style partition folders.
 
 Text formats keep microseconds and time zones through an explicit timestamp
-pattern; CSV keeps NULL and empty strings apart, keeps surrounding blanks,
-and allows values spanning lines.
+pattern; CSV keeps surrounding blanks, allows values spanning lines, and keeps
+NULL and empty strings apart by writing NULL as a single NUL character
+(``CSV_NULL``), so a text value consisting of exactly that character cannot
+be stored in CSV.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from .formats import format_name
 
 TIMESTAMP_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 TIMESTAMP_NTZ_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+CSV_NULL = "\u0000"
 
 _TEXT_OPTIONS = {
     "csv": {
@@ -24,8 +27,7 @@ _TEXT_OPTIONS = {
         "multiLine": "true",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
-        "nullValue": "",
-        "emptyValue": '""',
+        "nullValue": CSV_NULL,
         "timestampFormat": TIMESTAMP_PATTERN,
         "timestampNTZFormat": TIMESTAMP_NTZ_PATTERN,
         "encoding": "UTF-8",
@@ -52,7 +54,5 @@ def read_files(spark: SparkSession, path: str, fmt: str, schema: T.StructType) -
     """Read files under a declared schema (partition columns included in it), never inferring one."""
     r = spark.read.schema(schema).format(format_name(fmt))
     for k, v in _TEXT_OPTIONS.get(fmt.lower(), {}).items():
-        if k == "emptyValue":
-            continue
         r = r.option(k, v)
     return r.load(path)
