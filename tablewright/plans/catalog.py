@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from ..operators import loads as L
-from ..operators.schema import field_verdicts
 from ..spec import WAREHOUSE_TO_SPARK, TableSpec, load_specs
 from ..workspace import exists, run_dir, table
 
@@ -92,11 +91,11 @@ def create_insert_table(spark: SparkSession, data_dir: str) -> DataFrame:
     appends = lb.where(F.lower(F.trim("write_mode")) == "append")
     landed = table(spark, data_dir, "landed_orders")
     inc = table(spark, data_dir, "incoming_fields")
-    verdicts = field_verdicts(inc, appends, cs)
     targets = {r.table_name for r in appends.select("table_name").distinct().collect()} & set(specs)
     tspecs = {n: specs[n] for n in targets}
     conformed = os.path.join(base, "conformed")
-    L.conform_rows(landed, verdicts, appends, tspecs).drop("_load_ts").write.partitionBy("table_name").parquet(conformed)
+    plan = L.load_plan(spark, appends.where(F.col("table_name").isin(*targets)), inc, cs, tspecs)
+    L.conform_rows(landed, plan, tspecs).write.partitionBy("table_name").parquet(conformed)
     for name in sorted(targets):
         spec = specs[name]
         cols = [c.name for c in sorted(spec.columns, key=lambda c: c.ordinal)]

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from ..functions.temporal import utc_date, utc_instant
 from ..operators import loads as L
 from ..operators.partitioning import PARTITION_COLUMN
-from ..operators.schema import field_verdicts
+from ..operators.schema import field_verdicts, table_fields
 from ..spec import TableSpec, load_specs
 from ..workspace import run_dir, table
 
@@ -52,6 +52,16 @@ class LoadInputs:
         targets = {r.table_name for r in loads.select("table_name").distinct().collect()}
         return {n: s for n, s in load_specs(self.table_specs, self.column_specs).items() if n in targets}
 
+    def plan(self, spark: SparkSession) -> DataFrame:
+        """One row per load: its target's partitioning, schema verdict and order (see ``operators.loads``)."""
+        return L.load_plan(spark, self.load_batches, self.incoming_fields, self.column_specs, self.specs())
+
+    def only_tables(self, names: list[str]) -> "LoadInputs":
+        """The same inputs restricted to loads into the named tables (tables are replayed independently)."""
+        lb = self.load_batches.where(F.col("table_name").isin(*names))
+        hist = (self.history if self.history is not None else self.load_batches).where(F.col("table_name").isin(*names))
+        return LoadInputs(lb, self.landed, self.incoming_fields, self.table_specs, self.column_specs, hist)
+
     def until(self, instant_text: str) -> "LoadInputs":
         """The same inputs restricted to loads run at or before a UTC instant."""
         lb = self.load_batches.where(F.col("load_ts") <= utc_instant(instant_text))
@@ -68,21 +78,21 @@ def check_load_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 def enforce_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load and REQUIRED field of its table: how many NULLs the load would write there."""
     i = LoadInputs.read(spark, data_dir)
-    return L.required_null_counts(i.landed, i.load_batches, i.column_specs, i.incoming_fields)
+    plan = i.plan(spark)
+    return L.required_nulls(plan, L.partition_stats(i.landed, plan), L.data_columns(i.landed))
 
 
 def conform_load_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of every writable load in its table's declared schema, descriptions attached as metadata."""
     i = LoadInputs.read(spark, data_dir)
-    specs = i.specs()
-    v = field_verdicts(i.incoming_fields, i.load_batches, i.column_specs)
-    return L.conform_rows(i.landed, v, i.load_batches, specs).drop("_load_ts")
+    return L.conform_rows(i.landed, i.plan(spark), i.specs())
 
 
 def overwrite_single_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation of loads that name one partition to overwrite."""
     i = LoadInputs.read(spark, data_dir)
-    return L.single_partition_checks(i.landed, i.load_batches, i.specs())
+    plan = i.plan(spark)
+    return L.single_partition(plan, L.partition_stats(i.landed, plan))
 
 
 def evolve_schema_on_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +113,7 @@ def evolve_schema_on_load(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("load_id")
     )
     va = v.join(accepted, "load_id")
-    original = L.table_fields(i.column_specs)
+    original = table_fields(i.column_specs)
     relaxed = (
         va.where((F.col("verdict") == "ok") & (F.col("t_mode") == "REQUIRED") & F.col("nullable"))
         .select("table_name", "field_name")
@@ -140,22 +150,27 @@ def _value_types(specs: dict[str, TableSpec]) -> dict[str, T.DataType]:
     return {c.name: c.spark_type() for s in specs.values() for c in s.columns}
 
 
+def _reread(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def replay_loads(spark: SparkSession, inputs: LoadInputs, path: str) -> tuple[DataFrame, DataFrame]:
     """Replay a load history into declared tables under ``path``.
 
-    Writes the per-load outcomes to ``path/outcomes`` and every table's final
-    rows, in one job, to ``path/tables/table_name=<t>/partition_id=<p>``, each
+    Writes the load plan, the per-(load, partition) statistics and the per-load
+    outcomes (with failure reasons) as small tables, then every table's final
+    rows in one job to ``path/tables/table_name=<t>/partition_id=<p>``, each
     table partitioned and clustered as declared. Returns (outcomes, tables)
     read back from storage.
     """
     specs = inputs.specs()
-    outcomes = L.load_outcomes(inputs.landed, inputs.load_batches, inputs.incoming_fields, inputs.column_specs, specs)
-    outcomes_path = os.path.join(path, "outcomes")
-    outcomes.write.mode("errorifexists").parquet(outcomes_path)
-    outcomes = spark.read.parquet(outcomes_path)
-    verdicts = field_verdicts(inputs.incoming_fields, inputs.load_batches, inputs.column_specs)
-    conformed = L.conform_rows(inputs.landed, verdicts, inputs.load_batches, specs)
-    final = L.final_rows(conformed, outcomes, specs, _value_types(specs))
+    columns = L.data_columns(inputs.landed)
+    plan = _reread(spark, inputs.plan(spark), os.path.join(path, "plan"))
+    stats = _reread(spark, L.partition_stats(inputs.landed, plan), os.path.join(path, "partition_stats"))
+    outcomes = _reread(spark, L.outcomes(plan, stats, columns), os.path.join(path, "outcomes"))
+    cover = L.covers(outcomes, stats)
+    final = L.final_rows(inputs.landed, plan, outcomes, cover, specs)
     final = final.withColumn(PARTITION_COLUMN, L.stored_partition(specs))
     schema = L.combined_schema(specs)
     cols = ["load_id", "line_no"] + [n for n, _, _ in schema]
@@ -203,7 +218,7 @@ def read_as_of(
     spark: SparkSession, data_dir: str, table_name: str = "shop.orders_by_day", instant: str = "2024-04-15 12:00:00"
 ) -> DataFrame:
     """A table as it stood at a past UTC instant: the replay of only the loads run by then."""
-    i = LoadInputs.read(spark, data_dir).until(instant)
+    i = LoadInputs.read(spark, data_dir).only_tables([table_name]).until(instant)
     _, tables = replay_loads(spark, i, run_dir(spark, "read-as-of"))
     return _order_output(tables.where(F.col("table_name") == table_name), i.landed).drop("table_name")
 
@@ -215,7 +230,7 @@ def store_key(col) -> F.Column:
 
 def daily_store_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue, orders and refunds per store in the final day-partitioned order table."""
-    i = LoadInputs.read(spark, data_dir)
+    i = LoadInputs.read(spark, data_dir).only_tables(["shop.orders_by_day"])
     _, tables = replay_loads(spark, i, run_dir(spark, "daily-store-revenue"))
     by_day = tables.where(F.col("table_name") == "shop.orders_by_day")
     return by_day.groupBy(utc_date("order_ts").alias("day"), store_key(F.col("store_code")).alias("store")).agg(

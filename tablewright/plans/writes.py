@@ -24,7 +24,6 @@ from ..operators.partitioning import (
     prune_to_ids,
     range_bucket,
 )
-from ..operators.schema import field_verdicts, load_writability
 from ..operators.tables import read_table, write_table
 from ..sources.formats import format_name
 from ..spec import TableSpec, load_specs
@@ -246,11 +245,13 @@ def write_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
     i = LoadInputs.read(spark, data_dir)
     base = run_dir(spark, "write-all-or-nothing")
     direct = i.load_batches.where(F.lower(F.col("write_method")) == "direct").select("load_id", "table_name")
-    writable = load_writability(field_verdicts(i.incoming_fields, i.load_batches, i.column_specs))
-    passes = L.required_null_counts(i.landed, i.load_batches, i.column_specs, i.incoming_fields).groupBy("load_id").agg(
+    plan = i.plan(spark)
+    stats = L.partition_stats(i.landed, plan)
+    writable = plan.select("load_id", "load_writable")
+    passes = L.required_nulls(plan, stats, L.data_columns(i.landed)).groupBy("load_id").agg(
         (F.min(F.col("load_passes").cast("int")) == 1).alias("passes")
     )
-    counts = i.landed.groupBy("load_id").agg(F.count(F.lit(1)).alias("n"))
+    counts = stats.groupBy("load_id").agg(F.sum("n").alias("n"))
     gate = (
         direct.join(writable, "load_id", "left")
         .join(passes, "load_id", "left")
