@@ -27,7 +27,7 @@ def run_feed_append(
     table_path: str,
     checkpoint: str,
     spec: TableSpec,
-    files_per_trigger: int = 64,
+    files_per_trigger: int = 500,
 ) -> None:
     """Process every landed feed file not yet committed, appending micro-batches to the events table."""
     src = sink.file_stream(spark, landing, schema, files_per_trigger).select(*[f.name for f in schema.fields])
@@ -49,7 +49,7 @@ def batch_summary(events: DataFrame) -> DataFrame:
 
 
 def run_kind_totals(
-    spark: SparkSession, landing: str, schema: T.StructType, totals_path: str, checkpoint: str, files_per_trigger: int = 64
+    spark: SparkSession, landing: str, schema: T.StructType, totals_path: str, checkpoint: str, files_per_trigger: int = 500
 ) -> DataFrame:
     """Maintain per-kind totals of distinct records in complete mode; returns the final totals table."""
     src = sink.file_stream(spark, landing, schema, files_per_trigger).select("seq", "kind", "value")
