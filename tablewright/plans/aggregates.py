@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.ranking import ranks_within
 from ..workspace import table
 
 
@@ -127,7 +128,25 @@ FROM orders GROUP BY ROLLUP (o_orderpriority, o_orderstatus)
 
 
 def window_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's orders ranked by value (row number, rank, dense rank, percent rank)."""
+    """Each customer's orders ranked by value (row number, rank, dense rank, percent rank).
+
+    Computed from positions in one global, range-partitioned order rather than
+    a window partitioned by customer, so one customer with very many orders is
+    spread over many tasks.
+    """
+    o = table(spark, data_dir, "orders").select("o_orderkey", "o_custkey", "o_totalprice")
+    ranked = ranks_within(
+        o,
+        group=["o_custkey"],
+        order=[F.col("o_totalprice").desc_nulls_last()],
+        tie_cols=["o_totalprice"],
+        tiebreak=[F.col("o_orderkey").asc()],
+    )
+    return ranked.select("o_orderkey", "o_custkey", "rn", "rnk", "drank", "pct")
+
+
+def window_rank_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same ranks with Spark window functions (one task per customer partition)."""
     o = table(spark, data_dir, "orders").select("o_orderkey", "o_custkey", "o_totalprice")
     by_price = Window.partitionBy("o_custkey").orderBy(F.col("o_totalprice").desc_nulls_last())
     by_price_key = Window.partitionBy("o_custkey").orderBy(

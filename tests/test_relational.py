@@ -59,3 +59,35 @@ CASES = [
 def test_matches_sql(spark, request, which, query, sql):
     data_dir = request.getfixturevalue(which)
     assert_same(query(spark, data_dir), data_dir, sql)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_window_rank_matches_window_functions(spark, request, which):
+    d = request.getfixturevalue(which)
+    got = _sorted(aggregates.window_rank(spark, d).collect())
+    want = _sorted(aggregates.window_rank_by_window(spark, d).collect())
+    assert got == want
+
+
+def test_ranks_within_a_dominant_group(spark):
+    from pyspark.sql import functions as F
+
+    from tablewright.functions.ranking import ranks_within
+
+    # Made-up rows: one key holds most rows, with ties and NULL values.
+    rows = [(1, i, float(i % 7) if i % 11 else None) for i in range(500)] + [(2, 1000 + i, 1.0) for i in range(3)] + [(None, 2000, 5.0)]
+    df = spark.createDataFrame(rows, "k long, id long, v double").repartition(8)
+    got = ranks_within(df, ["k"], [F.col("v").desc_nulls_last()], ["v"], [F.col("id").asc()])
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("k").orderBy(F.col("v").desc_nulls_last())
+    w2 = Window.partitionBy("k").orderBy(F.col("v").desc_nulls_last(), F.col("id"))
+    want = df.select(
+        "k", "id", "v", F.row_number().over(w2).alias("rn"), F.rank().over(w).alias("rnk"),
+        F.dense_rank().over(w).alias("drank"), F.percent_rank().over(w).alias("pct"),
+    )
+    assert _sorted(got.collect()) == _sorted(want.collect())
+
+
+def _sorted(rows):
+    return sorted(rows, key=lambda r: tuple((x is None, x if x is not None else 0) for x in r))
