@@ -82,3 +82,58 @@ def write_table(
 def read_table(spark: SparkSession, path: str, schema: T.StructType, spec: TableSpec, fmt: str = "parquet") -> DataFrame:
     """Read a table folder under its declared schema (plus ``partition_id`` when partitioned)."""
     return spark.read.schema(storage_schema(schema, spec)).format(fmt).load(path)
+
+
+class TableExists(Exception):
+    """``errorifexists`` into a table that exists."""
+
+
+class TableNotFound(Exception):
+    """``CREATE_NEVER`` into a table that does not exist."""
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    from ..workspace import exists
+
+    return exists(spark, path)
+
+
+def save_table(
+    spark: SparkSession,
+    df: DataFrame,
+    path: str,
+    spec: TableSpec,
+    mode: str = "append",
+    create_disposition: str = "CREATE_IF_NEEDED",
+    dynamic: bool = False,
+    staging: str | None = None,
+    fmt: str = "parquet",
+    load_time: Column | None = None,
+) -> str:
+    """Write ``df`` into the declared table at ``path`` under a save mode; returns what happened.
+
+    * ``append`` adds rows, creating the table when absent;
+    * ``overwrite`` replaces all rows (or, with ``dynamic``, the touched
+      partitions); with ``staging`` the rows are first written completely to
+      that folder, so a failure while computing them leaves the table as it was;
+    * ``ignore`` does nothing when the table exists;
+    * ``errorifexists`` fails when the table exists;
+    * ``CREATE_NEVER`` fails before any work when the table is absent.
+
+    An empty frame still creates the table (an empty folder with the schema).
+    """
+    mode = mode.lower()
+    present = table_exists(spark, path)
+    if create_disposition.upper() == "CREATE_NEVER" and not present:
+        raise TableNotFound(f"{spec.name}: table does not exist and the create disposition is CREATE_NEVER")
+    if mode == "errorifexists" and present:
+        raise TableExists(f"{spec.name}: table already exists")
+    if mode == "ignore" and present:
+        return "ignored"
+    rows = df
+    if staging is not None:
+        df.write.mode("errorifexists").format(fmt).save(staging)
+        rows = spark.read.schema(df.schema).format(fmt).load(staging)
+    effective = "overwrite" if mode == "overwrite" else "append"
+    write_table(rows, path, spec, mode=effective, dynamic=dynamic and mode == "overwrite", fmt=fmt, load_time=load_time)
+    return "created" if not present else ("replaced" if mode == "overwrite" else "appended")

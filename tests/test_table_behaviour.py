@@ -241,3 +241,23 @@ def test_partition_pruned_join_uses_dynamic_pruning(spark, sf01):
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "dynamicpruning" in plan.lower()
+
+
+def test_save_modes_and_create_disposition(spark, tmp_path):
+    from tablewright.operators.tables import TableExists, TableNotFound, save_table
+
+    spec = TableSpec(name="t.flat")
+    path = str(tmp_path / "t")
+    df = spark.createDataFrame([(1,), (2,)], "order_id long")
+    with pytest.raises(TableNotFound):
+        save_table(spark, df, path, spec, mode="append", create_disposition="CREATE_NEVER")
+    assert save_table(spark, df.limit(0), path, spec, mode="errorifexists") == "created"
+    assert read_table(spark, path, df.schema, spec).count() == 0
+    with pytest.raises(TableExists):
+        save_table(spark, df, path, spec, mode="errorifexists")
+    assert save_table(spark, df, path, spec, mode="ignore") == "ignored"
+    assert save_table(spark, df, path, spec, mode="append", create_disposition="CREATE_NEVER") == "appended"
+    assert save_table(spark, df, path, spec, mode="append") == "appended"
+    assert read_table(spark, path, df.schema, spec).count() == 4
+    assert save_table(spark, df.limit(1), path, spec, mode="overwrite", staging=str(tmp_path / "stage")) == "replaced"
+    assert _ids(read_table(spark, path, df.schema, spec)) == [1]
