@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.frames import range_frame_sums, rows_frame_sums
 from ..functions.ranking import ranks_within
 from ..workspace import table
 
@@ -203,16 +204,15 @@ FROM (SELECT o_orderkey, o_totalprice,
 
 
 def window_rows_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's moving sum over the current and two previous events, and the running sum."""
+    """Each user's moving sum over the current and two previous events, and the running sum.
+
+    Computed over bounded blocks of one global order (see ``functions.frames``),
+    so a user with a large share of the events is spread over many tasks.
+    """
     e = table(spark, data_dir, "events").select("event_id", "user_id", "ts", "value")
-    w = Window.partitionBy("user_id").orderBy(F.col("ts").asc_nulls_first(), F.col("event_id").asc_nulls_first())
-    return e.select(
-        "event_id",
-        "user_id",
-        "ts",
-        F.sum("value").over(w.rowsBetween(-2, Window.currentRow)).alias("moving"),
-        F.sum("value").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("running"),
-    )
+    order = [F.col("ts").asc_nulls_first(), F.col("event_id").asc_nulls_first()]
+    out = rows_frame_sums(e, ["user_id"], order, "value", preceding=2)
+    return out.select("event_id", "user_id", "ts", "moving", "running")
 
 
 WINDOW_ROWS_FRAME_SQL = """
@@ -226,16 +226,14 @@ FROM events
 
 
 def window_range_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's value total and row count over the hour up to each event (peers included)."""
+    """Each user's value total and row count over the hour up to each event (peers included).
+
+    Rows are bucketed by hour and copied once into the next hour as context,
+    so no task holds more than two hours of one user's events.
+    """
     e = table(spark, data_dir, "events").select("event_id", "user_id", "ts", "value")
-    frame = "PARTITION BY user_id ORDER BY ts RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND CURRENT ROW"
-    return e.select(
-        "event_id",
-        "user_id",
-        "ts",
-        F.expr(f"sum(value) OVER ({frame})").alias("last_hour"),
-        F.expr(f"count(1) OVER ({frame})").alias("n_last_hour"),
-    )
+    out = range_frame_sums(e, ["user_id"], "ts", "value", span_micros=3_600_000_000)
+    return out.select("event_id", "user_id", "ts", F.col("frame_sum").alias("last_hour"), F.col("frame_rows").alias("n_last_hour"))
 
 
 WINDOW_RANGE_FRAME_SQL = """

@@ -91,3 +91,34 @@ def test_ranks_within_a_dominant_group(spark):
 
 def _sorted(rows):
     return sorted(rows, key=lambda r: tuple((x is None, x if x is not None else 0) for x in r))
+
+
+def test_frames_with_a_dominant_group_and_small_blocks(spark):
+    import datetime as dt
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from tablewright.functions.frames import range_frame_sums, rows_frame_sums
+
+    # Made-up events: one user holds most rows, with NULL times and NULL values.
+    base = dt.datetime(2024, 1, 1)
+    rows = []
+    for i in range(400):
+        ts = None if i % 37 == 0 else base + dt.timedelta(minutes=7 * i + (i % 3))
+        rows.append((i, 1 if i % 5 else (i % 3) + 2, ts, None if i % 13 == 0 else float(i % 17)))
+    rows.append((1000, None, base, 1.0))
+    df = spark.createDataFrame(rows, "event_id long, user_id long, ts timestamp_ntz, value double").repartition(4)
+    order = [F.col("ts").asc_nulls_first(), F.col("event_id").asc_nulls_first()]
+    got = rows_frame_sums(df, ["user_id"], order, "value", preceding=2, block_rows=16)
+    w = Window.partitionBy("user_id").orderBy(*order)
+    want = df.select(
+        "event_id", "user_id", "ts", "value",
+        F.sum("value").over(w.rowsBetween(-2, 0)).alias("moving"),
+        F.sum("value").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("running"),
+    )
+    assert _sorted(got.collect()) == _sorted(want.collect())
+    got = range_frame_sums(df, ["user_id"], "ts", "value", 3_600_000_000)
+    frame = "PARTITION BY user_id ORDER BY ts RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND CURRENT ROW"
+    want = df.select("*", F.expr(f"sum(value) OVER ({frame})").alias("frame_sum"), F.expr(f"count(1) OVER ({frame})").alias("frame_rows"))
+    assert _sorted(got.collect()) == _sorted(want.collect())
