@@ -5,7 +5,7 @@ import pytest
 from tablewright.plans import loads
 
 from .brute_replay import replay, verdicts
-from .oracle import duckdb_rows, normalized
+from .sql_check import duckdb_rows, normalized
 
 
 def _rows(df):

@@ -2,7 +2,7 @@ import pytest
 
 from tablewright.plans import aggregates, filters, joins, scalars
 
-from .oracle import assert_same
+from .sql_check import assert_same
 
 CASES = [
     (aggregates.agg_grouped, aggregates.AGG_GROUPED_SQL),

@@ -2,7 +2,7 @@ import pytest
 
 from tablewright.plans import workloads
 
-from .oracle import assert_same
+from .sql_check import assert_same
 
 CASES = [
     (workloads.word_count_job, workloads.WORD_COUNT_JOB_SQL),

@@ -2,7 +2,7 @@ import pytest
 
 from tablewright.plans import writes
 
-from .oracle import assert_same
+from .sql_check import assert_same
 
 CASES = [
     (writes.overwrite_dynamic_time, writes.OVERWRITE_DYNAMIC_TIME_SQL),
