@@ -292,3 +292,19 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     audit_path = os.path.join(path, "load_audit")
     audit.write.mode("append").parquet(audit_path)
     return spark.read.parquet(audit_path)
+
+
+def load_failure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per target table and failure reason: failed loads and the delivered rows they did not write.
+
+    Uses the per-load outcomes of the replay (no table is written).
+    """
+    i = LoadInputs.read(spark, data_dir)
+    plan = i.plan(spark)
+    stats = L.partition_stats(i.landed, plan)
+    out = L.outcomes(plan, stats, L.data_columns(i.landed))
+    delivered = stats.groupBy("load_id").agg(F.sum("n").alias("n"))
+    failed = out.where(~F.col("succeeded")).join(delivered, "load_id", "left")
+    return failed.groupBy("table_name", "reason").agg(
+        F.count(F.lit(1)).alias("n_loads"), F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_rows")
+    )

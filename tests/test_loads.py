@@ -53,3 +53,20 @@ def test_late_arrival_report_matches_sql(spark, sf01):
     got = _rows(loads.late_arrival_report(spark, sf01))
     _, want = duckdb_rows(sf01, loads.LATE_ARRIVAL_REPORT_SQL)
     assert len(got) == len(normalized(want))
+
+
+def test_load_failure_summary_counts_failed_loads(spark, sf01):
+    import pandas as pd
+
+    _, outcomes = replay(sf01)
+    got = loads.load_failure_summary(spark, sf01).collect()
+    lb = pd.read_parquet(f"{sf01}/load_batches.parquet")
+    lo = pd.read_parquet(f"{sf01}/landed_orders.parquet")
+    failed = [lid for lid, ok in outcomes.items() if not ok]
+    assert sum(r.n_loads for r in got) == len(failed)
+    assert sum(r.n_rows for r in got) == int(lo[lo.load_id.isin(failed)].shape[0])
+    per_table = lb[lb.load_id.isin(failed)].groupby("table_name").size().to_dict()
+    got_table = {}
+    for r in got:
+        got_table[r.table_name] = got_table.get(r.table_name, 0) + r.n_loads
+    assert got_table == per_table
