@@ -11,7 +11,7 @@ declared tables (``table_specs``, ``column_specs``) and the delivered rows
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,6 +35,7 @@ class LoadInputs:
     table_specs: DataFrame
     column_specs: DataFrame
     history: DataFrame | None = None
+    _specs: dict | None = field(default=None, repr=False)
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "LoadInputs":
@@ -47,10 +48,13 @@ class LoadInputs:
         )
 
     def specs(self) -> dict[str, TableSpec]:
-        """Declared tables that some load targets (metadata: one entry per table)."""
-        loads = self.history if self.history is not None else self.load_batches
-        targets = {r.table_name for r in loads.select("table_name").distinct().collect()}
-        return {n: s for n, s in load_specs(self.table_specs, self.column_specs).items() if n in targets}
+        """Declared tables that some load targets (metadata: one entry per table), read once."""
+        if self._specs is None:
+            loads = self.history if self.history is not None else self.load_batches
+            targets = {r.table_name for r in loads.select("table_name").distinct().collect()}
+            all_specs = load_specs(self.table_specs, self.column_specs)
+            self._specs = {n: s for n, s in all_specs.items() if n in targets}
+        return self._specs
 
     def plan(self, spark: SparkSession) -> DataFrame:
         """One row per load: its target's partitioning, schema verdict and order (see ``operators.loads``)."""
