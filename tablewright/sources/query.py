@@ -34,7 +34,7 @@ def _entries(m: Column) -> Column:
 
 
 def has_colon(e: Column) -> Column:
-    return F.instr(e["value"], ":") > 0
+    return F.coalesce(F.instr(e["value"], ":") > 0, F.lit(False))
 
 
 def type_of(e: Column) -> Column:
