@@ -41,22 +41,6 @@ def utc_hour(ts: Column | str) -> Column:
     return F.pmod(F.floor(F.unix_micros(c) / F.lit(MICROS_PER_HOUR)), F.lit(24)).cast("int")
 
 
-def utc_trunc(ts: Column | str, unit: str) -> Column:
-    """An instant truncated to the start of its UTC hour, day, month or year."""
-    c = F.col(ts) if isinstance(ts, str) else ts
-    unit = unit.upper()
-    if unit == "HOUR":
-        micros = F.floor(F.unix_micros(c) / F.lit(MICROS_PER_HOUR)) * F.lit(MICROS_PER_HOUR)
-        return F.timestamp_micros(micros.cast("long"))
-    day = utc_date(c)
-    if unit == "MONTH":
-        day = F.trunc(day, "MM")
-    elif unit == "YEAR":
-        day = F.trunc(day, "YYYY")
-    elif unit != "DAY":
-        raise ValueError(f"unknown partition unit {unit!r}")
-    return F.timestamp_micros(F.unix_date(day).cast("long") * F.lit(MICROS_PER_DAY))
-
 
 def partition_id(ts: Column | str, unit: str) -> Column:
     """Partition id text of an instant: ``yyyyMMddHH``, ``yyyyMMdd``, ``yyyyMM`` or ``yyyy`` in UTC."""
@@ -68,9 +52,3 @@ def partition_id(ts: Column | str, unit: str) -> Column:
     if unit not in UNIT_FORMATS:
         raise ValueError(f"unknown partition unit {unit!r}")
     return F.date_format(day, UNIT_FORMATS[unit])
-
-
-def wall_date(ts: Column | str) -> Column:
-    """Date of a wall-clock (``timestamp_ntz``) value or of a date."""
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return F.to_date(c)

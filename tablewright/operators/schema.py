@@ -145,10 +145,3 @@ def field_verdicts(incoming_fields: DataFrame, load_batches: DataFrame, column_s
     out = both.withColumn("verdict", verdict)
     writable = F.min(F.col("verdict").isin(*WRITABLE_VERDICTS).cast("int")).over(Window.partitionBy("load_id")) == 1
     return out.withColumn("load_writable", writable)
-
-
-def load_writability(verdicts: DataFrame) -> DataFrame:
-    """One row per load that has verdict rows: load_id, load_writable."""
-    return verdicts.groupBy("load_id").agg(
-        (F.min(F.col("verdict").isin(*WRITABLE_VERDICTS).cast("int")) == 1).alias("load_writable")
-    )

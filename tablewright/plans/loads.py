@@ -22,7 +22,7 @@ from ..operators import loads as L
 from ..operators.partitioning import PARTITION_COLUMN
 from ..operators.schema import field_verdicts, table_fields
 from ..spec import TableSpec, load_specs
-from ..workspace import run_dir, table
+from ..workspace import reread, run_dir, table
 
 ORDER_COLUMNS = ("order_id", "order_ts", "order_count", "store_code", "amount", "currency", "status", "note")
 
@@ -154,11 +154,6 @@ def _value_types(specs: dict[str, TableSpec]) -> dict[str, T.DataType]:
     return {c.name: c.spark_type() for s in specs.values() for c in s.columns}
 
 
-def _reread(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
-
-
 def replay_loads(spark: SparkSession, inputs: LoadInputs, path: str) -> tuple[DataFrame, DataFrame]:
     """Replay a load history into declared tables under ``path``.
 
@@ -170,9 +165,9 @@ def replay_loads(spark: SparkSession, inputs: LoadInputs, path: str) -> tuple[Da
     """
     specs = inputs.specs()
     columns = L.data_columns(inputs.landed)
-    plan = _reread(spark, inputs.plan(spark), os.path.join(path, "plan"))
-    stats = _reread(spark, L.partition_stats(inputs.landed, plan), os.path.join(path, "partition_stats"))
-    outcomes = _reread(spark, L.outcomes(plan, stats, columns), os.path.join(path, "outcomes"))
+    plan = reread(spark, inputs.plan(spark), os.path.join(path, "plan"))
+    stats = reread(spark, L.partition_stats(inputs.landed, plan), os.path.join(path, "partition_stats"))
+    outcomes = reread(spark, L.outcomes(plan, stats, columns), os.path.join(path, "outcomes"))
     cover = L.covers(outcomes, stats)
     final = L.final_rows(inputs.landed, plan, outcomes, cover, specs)
     final = final.withColumn(PARTITION_COLUMN, L.stored_partition(specs))

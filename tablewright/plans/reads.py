@@ -65,11 +65,10 @@ KIND_TOTALS_QUERY = "WITH t AS (SELECT kind, value FROM feed_records) SELECT kin
 def read_query(spark: SparkSession, data_dir: str, sql_text: str = KIND_TOTALS_QUERY) -> DataFrame:
     """A SELECT or WITH query over registered tables; its schema is known before it runs."""
     table(spark, data_dir, "feed_records").createOrReplaceTempView("feed_records")
-    df = Q.run_query(spark, sql_text)
-    schema = df.schema  # analysed, not executed
+    schema = Q.query_schema(spark, sql_text)
     if not schema.fields:
         raise ValueError("query has no result columns")
-    return df
+    return Q.run_query(spark, sql_text)
 
 
 READ_QUERY_SQL = KIND_TOTALS_QUERY

@@ -223,9 +223,10 @@ def write_staged_load(spark: SparkSession, data_dir: str) -> DataFrame:
     if staged is not None:
         staged.write.mode("append").partitionBy("table_name").parquet(tables)
     remove_own(spark, stage, base)
-    out_schema = T.StructType([f for f in (schema.fields if schema else []) if f.name != "table_name"] + [T.StructField("table_name", T.StringType())])
+    landed = table(spark, data_dir, "landed_orders")
+    out_schema = T.StructType(list(landed.schema.fields) + [T.StructField("table_name", T.StringType())])
     if staged is None:
-        return spark.createDataFrame([], "table_name string").select("table_name")
+        return spark.createDataFrame([], out_schema).select("table_name", *LANDED_COLUMNS)
     return spark.read.schema(out_schema).parquet(tables).select("table_name", *LANDED_COLUMNS)
 
 

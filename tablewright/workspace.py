@@ -78,11 +78,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    """Total size in bytes of the files under ``path``."""
-    fs, p = _fs_path(spark, path)
-    return int(fs.getContentSummary(p).getLength())
-
 
 def ship_by_value(fn) -> None:
     """Let Python workers run ``fn`` without this package installed: its module is
