@@ -249,28 +249,34 @@ LABEL_PREFIX = "label."
 def write_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Field descriptions (comment over description) kept through a write, and table labels kept as properties.
 
-    Each load's described fields are written as an empty table whose columns
-    carry the description; the descriptions are read back from the stored
-    schema. Each target table is created with its labels as table properties.
+    Described fields are written as empty tables whose columns carry the
+    descriptions (one table per distinct set of descriptions); the
+    descriptions are read back from the stored schemas. Each target table is
+    created with its labels as table properties.
     """
     base = run_dir(spark, "write-metadata")
     fields = table(spark, data_dir, "incoming_fields").dropDuplicates(["load_id", "ordinal"])
     described = fields.where(F.col("comment").isNotNull() | F.col("description").isNotNull()).select(
         "load_id", "field_name", "spark_type", F.coalesce("comment", "description").alias("stored_description")
     )
-    rows = described.collect()
+    # Described fields are metadata (a few per load); loads sharing the same set of
+    # descriptions share one stored schema, so there is one small write per distinct set.
     per_load: dict[int, list] = {}
-    for r in rows:
-        per_load.setdefault(r.load_id, []).append(r)
+    for r in described.collect():
+        per_load.setdefault(r.load_id, []).append((r.field_name, r.spark_type, r.stored_description))
+    by_set: dict[tuple, list[int]] = {}
+    for load_id, fields in per_load.items():
+        by_set.setdefault(tuple(sorted(fields)), []).append(load_id)
     out = []
-    for load_id, rs in sorted(per_load.items()):
+    for k, (fields, load_ids) in enumerate(sorted(by_set.items(), key=lambda kv: min(kv[1]))):
         schema = T.StructType(
-            [T.StructField(r.field_name, T._parse_datatype_string(r.spark_type), True, {"description": r.stored_description}) for r in rs]
+            [T.StructField(n, T._parse_datatype_string(t), True, {"description": d}) for n, t, d in fields]
         )
-        path = os.path.join(base, f"load_id={load_id}")
+        path = os.path.join(base, f"described_{k}")
         spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
-        for f in spark.read.parquet(path).schema.fields:
-            out.append((load_id, f.name, f.metadata.get("description")))
+        stored = spark.read.parquet(path).schema.fields
+        for load_id in load_ids:
+            out += [(load_id, f.name, f.metadata.get("description")) for f in stored]
     specs = load_specs(table(spark, data_dir, "table_specs"))
     labelled = {n: s for n, s in specs.items() if s.labels}
     for name, spec in labelled.items():
