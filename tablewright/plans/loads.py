@@ -154,6 +154,16 @@ def _value_types(specs: dict[str, TableSpec]) -> dict[str, T.DataType]:
     return {c.name: c.spark_type() for s in specs.values() for c in s.columns}
 
 
+def replay_outcomes(spark: SparkSession, inputs: LoadInputs, path: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The load plan, per-(load, partition) statistics and per-load outcomes of a load history,
+    each written under ``path`` and read back. Returns (plan, stats, outcomes)."""
+    columns = L.data_columns(inputs.landed)
+    plan = reread(spark, inputs.plan(spark), os.path.join(path, "plan"))
+    stats = reread(spark, L.partition_stats(inputs.landed, plan), os.path.join(path, "partition_stats"))
+    outcomes = reread(spark, L.outcomes(plan, stats, columns), os.path.join(path, "outcomes"))
+    return plan, stats, outcomes
+
+
 def replay_loads(spark: SparkSession, inputs: LoadInputs, path: str) -> tuple[DataFrame, DataFrame]:
     """Replay a load history into declared tables under ``path``.
 
@@ -164,10 +174,7 @@ def replay_loads(spark: SparkSession, inputs: LoadInputs, path: str) -> tuple[Da
     read back from storage.
     """
     specs = inputs.specs()
-    columns = L.data_columns(inputs.landed)
-    plan = reread(spark, inputs.plan(spark), os.path.join(path, "plan"))
-    stats = reread(spark, L.partition_stats(inputs.landed, plan), os.path.join(path, "partition_stats"))
-    outcomes = reread(spark, L.outcomes(plan, stats, columns), os.path.join(path, "outcomes"))
+    plan, stats, outcomes = replay_outcomes(spark, inputs, path)
     cover = L.covers(outcomes, stats)
     final = L.final_rows(inputs.landed, plan, outcomes, cover, specs)
     final = final.withColumn(PARTITION_COLUMN, L.stored_partition(specs))
@@ -265,11 +272,13 @@ GROUP BY 1, 2
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One audit row per load job: input, output table, success, rows and bytes written, job labels.
 
-    The audit rows are appended to an audit table and read back from it.
+    Success and rows placed come from the per-load outcomes of the load replay
+    (the tables themselves are not needed). The audit rows are appended to an
+    audit table and read back from it.
     """
     i = LoadInputs.read(spark, data_dir)
     path = run_dir(spark, "load-audit")
-    outcomes, tables = replay_loads(spark, i, path)
+    _, _, outcomes = replay_outcomes(spark, i, path)
     row_bytes = F.octet_length(F.to_json(F.struct(*[F.col(c) for c in ORDER_COLUMNS])))
     written_bytes = i.landed.groupBy("load_id").agg(F.sum(row_bytes).alias("bytes_all"))
     audit = (
