@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from ..operators import loads as L
-from ..spec import WAREHOUSE_TO_SPARK, TableSpec, load_specs
+from ..spec import TableSpec, load_specs, warehouse_spark_type
 from ..workspace import exists, run_dir, table
 
 
@@ -32,10 +32,7 @@ def declared_struct(column_specs_rows: list, table_name: str) -> T.StructType:
         by_path.setdefault(r.field_path, r)
 
     def leaf(r) -> T.DataType:
-        if r.field_type in ("NUMERIC", "BIGNUMERIC"):
-            d = (38, 9) if r.field_type == "NUMERIC" else (38, 38)
-            return T.DecimalType(r.precision or d[0], r.scale if r.scale is not None else d[1])
-        return WAREHOUSE_TO_SPARK.get(r.field_type, T.StringType())
+        return warehouse_spark_type(r.field_type, r.precision, r.scale, r.field_path)
 
     def build(prefix: str) -> T.StructType:
         fields = []

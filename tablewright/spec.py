@@ -29,6 +29,36 @@ WAREHOUSE_TO_SPARK = {
 }
 
 
+# Largest decimal Spark holds.
+MAX_DECIMAL_PRECISION = 38
+NUMERIC_MAX_INTEGER_DIGITS = 29
+
+
+def warehouse_spark_type(field_type: str, precision: int | None, scale: int | None, name: str = "") -> T.DataType:
+    """Spark type that stores a declared warehouse type.
+
+    NUMERIC defaults to (38, 9); given only a precision p its scale is
+    max(0, p - 29), given only a scale s its precision is s + 29. BIGNUMERIC
+    must declare a precision of at most 38 (its default of 76 digits does not
+    fit a Spark decimal).
+    """
+    if field_type == "NUMERIC":
+        if precision is None and scale is None:
+            return T.DecimalType(38, 9)
+        if scale is None:
+            return T.DecimalType(precision, max(0, precision - NUMERIC_MAX_INTEGER_DIGITS))
+        if precision is None:
+            return T.DecimalType(scale + NUMERIC_MAX_INTEGER_DIGITS, scale)
+        return T.DecimalType(precision, scale)
+    if field_type == "BIGNUMERIC":
+        if precision is None or precision > MAX_DECIMAL_PRECISION:
+            raise ValueError(
+                f"{name}: BIGNUMERIC needs a declared precision of at most {MAX_DECIMAL_PRECISION} to be stored in Spark"
+            )
+        return T.DecimalType(precision, scale if scale is not None else min(precision, 38))
+    return WAREHOUSE_TO_SPARK.get(field_type, T.StringType())
+
+
 @dataclass(frozen=True)
 class ColumnSpec:
     """One declared top-level field."""
@@ -43,12 +73,7 @@ class ColumnSpec:
     description: str | None = None
 
     def spark_type(self) -> T.DataType:
-        if self.field_type in ("NUMERIC", "BIGNUMERIC"):
-            default = (38, 9) if self.field_type == "NUMERIC" else (38, 38)
-            p = self.precision if self.precision is not None else default[0]
-            s = self.scale if self.scale is not None else default[1]
-            return T.DecimalType(p, s)
-        return WAREHOUSE_TO_SPARK.get(self.field_type, T.StringType())
+        return warehouse_spark_type(self.field_type, self.precision, self.scale, self.name)
 
 
 @dataclass(frozen=True)

@@ -261,3 +261,15 @@ def test_save_modes_and_create_disposition(spark, tmp_path):
     assert read_table(spark, path, df.schema, spec).count() == 4
     assert save_table(spark, df.limit(1), path, spec, mode="overwrite", staging=str(tmp_path / "stage")) == "replaced"
     assert _ids(read_table(spark, path, df.schema, spec)) == [1]
+
+
+def test_declared_decimal_types():
+    from tablewright.spec import warehouse_spark_type
+
+    assert warehouse_spark_type("NUMERIC", None, None) == T.DecimalType(38, 9)
+    assert warehouse_spark_type("NUMERIC", 20, None) == T.DecimalType(20, 0)
+    assert warehouse_spark_type("NUMERIC", 35, None) == T.DecimalType(35, 6)
+    assert warehouse_spark_type("NUMERIC", None, 4) == T.DecimalType(33, 4)
+    assert warehouse_spark_type("BIGNUMERIC", 38, 38) == T.DecimalType(38, 38)
+    with pytest.raises(ValueError):
+        warehouse_spark_type("BIGNUMERIC", None, None)
