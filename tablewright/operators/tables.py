@@ -98,6 +98,17 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return exists(spark, path)
 
 
+def require_values(df: DataFrame, required: list[str]) -> DataFrame:
+    """``df`` unchanged, except that evaluating a row with a NULL in a REQUIRED column raises,
+    failing whatever job writes it."""
+    out = df
+    for c in required:
+        if c in df.columns:
+            msg = F.lit(f"NULL in REQUIRED field {c}")
+            out = out.withColumn(c, F.when(F.col(c).isNull(), F.raise_error(msg)).otherwise(F.col(c)).cast(df.schema[c].dataType))
+    return out
+
+
 def save_table(
     spark: SparkSession,
     df: DataFrame,
@@ -109,6 +120,7 @@ def save_table(
     staging: str | None = None,
     fmt: str = "parquet",
     load_time: Column | None = None,
+    enforce_required: bool = False,
 ) -> str:
     """Write ``df`` into the declared table at ``path`` under a save mode; returns what happened.
 
@@ -121,6 +133,8 @@ def save_table(
     * ``CREATE_NEVER`` fails before any work when the table is absent.
 
     An empty frame still creates the table (an empty folder with the schema).
+    With ``enforce_required``, a NULL in a REQUIRED field fails the write (with
+    ``staging``, before the table is touched).
     """
     mode = mode.lower()
     present = table_exists(spark, path)
@@ -130,9 +144,9 @@ def save_table(
         raise TableExists(f"{spec.name}: table already exists")
     if mode == "ignore" and present:
         return "ignored"
-    rows = df
+    rows = require_values(df, spec.required()) if enforce_required else df
     if staging is not None:
-        df.write.mode("errorifexists").format(fmt).save(staging)
+        rows.write.mode("errorifexists").format(fmt).save(staging)
         rows = spark.read.schema(df.schema).format(fmt).load(staging)
     effective = "overwrite" if mode == "overwrite" else "append"
     write_table(rows, path, spec, mode=effective, dynamic=dynamic and mode == "overwrite", fmt=fmt, load_time=load_time)

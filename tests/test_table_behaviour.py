@@ -273,3 +273,17 @@ def test_declared_decimal_types():
     assert warehouse_spark_type("BIGNUMERIC", 38, 38) == T.DecimalType(38, 38)
     with pytest.raises(ValueError):
         warehouse_spark_type("BIGNUMERIC", None, None)
+
+
+def test_required_null_fails_staged_write_and_leaves_table(spark, tmp_path):
+    from tablewright.operators.tables import save_table
+    from tablewright.spec import ColumnSpec
+
+    spec = TableSpec(name="t.flat", columns=(ColumnSpec("order_id", 1, "INT64", "REQUIRED"), ColumnSpec("note", 2, "STRING", "NULLABLE")))
+    path = str(tmp_path / "t")
+    good = spark.createDataFrame([(1, "a"), (2, None)], "order_id long, note string")
+    save_table(spark, good, path, spec, mode="append", enforce_required=True)
+    bad = spark.createDataFrame([(3, "b"), (None, "c")], "order_id long, note string")
+    with pytest.raises(Exception, match="REQUIRED"):
+        save_table(spark, bad, path, spec, mode="overwrite", staging=str(tmp_path / "stage"), enforce_required=True)
+    assert _ids(read_table(spark, path, good.schema, spec)) == [1, 2]
