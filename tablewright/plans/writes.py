@@ -22,7 +22,6 @@ from ..operators.partitioning import (
     id_bounds,
     logical_partition,
     prune_to_ids,
-    range_bucket,
 )
 from ..operators.tables import read_table, write_table
 from ..sources.formats import format_name
