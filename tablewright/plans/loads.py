@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from ..functions.temporal import utc_date, utc_instant
 from ..operators import loads as L
-from ..operators.partitioning import PARTITION_COLUMN
+from ..operators.partitioning import PARTITION_COLUMN, id_bounds, prune_to_ids
 from ..operators.schema import field_verdicts, table_fields
 from ..spec import TableSpec, load_specs
 from ..workspace import reread, run_dir, table
@@ -316,3 +316,21 @@ def load_failure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return failed.groupBy("table_name", "reason").agg(
         F.count(F.lit(1)).alias("n_loads"), F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_rows")
     )
+
+
+def hourly_store_revenue(
+    spark: SparkSession, data_dir: str, day: str = "2024-03-15", table_name: str = "shop.orders_by_hour"
+) -> DataFrame:
+    """Hourly orders and revenue per store for one UTC day of the replayed hour-partitioned order table.
+
+    Only that day's hour partitions are read back (a partition filter on the
+    stored hour ids).
+    """
+    i = LoadInputs.read(spark, data_dir).only_tables([table_name])
+    _, tables = replay_loads(spark, i, run_dir(spark, "hourly-store-revenue"))
+    first, last = id_bounds(f"{day} 00:00:00", f"{day} 23:59:59.999999", "HOUR")
+    rows = tables.where((F.col("table_name") == table_name) & prune_to_ids(first, last))
+    return rows.groupBy(F.col(PARTITION_COLUMN).alias("hour_id"), store_key(F.col("store_code")).alias("store")).agg(
+        F.count(F.lit(1)).alias("n_orders"),
+        F.sum(F.col("amount").cast("decimal(18,2)")).cast("decimal(38,2)").alias("revenue"),
+    )

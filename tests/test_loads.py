@@ -70,3 +70,25 @@ def test_load_failure_summary_counts_failed_loads(spark, sf01):
     for r in got:
         got_table[r.table_name] = got_table.get(r.table_name, 0) + r.n_loads
     assert got_table == per_table
+
+
+def test_hourly_store_revenue_matches_replay(spark, sf01):
+    import pandas as pd
+
+    final, _ = replay(sf01)
+    hour = final[final.table_name == "shop.orders_by_hour"].copy()
+    hour = hour[hour.order_ts.notna()]
+    ts = pd.to_datetime(hour.order_ts, utc=True)
+    hour = hour[ts.dt.strftime("%Y-%m-%d") == "2024-03-15"]
+    hour["h"] = pd.to_datetime(hour.order_ts, utc=True).dt.strftime("%Y%m%d%H")
+    hour["s"] = [None if x is None else x.strip(" \t").upper() for x in hour.store_code]
+    want = {}
+    for (h, s), g in hour.groupby(["h", "s"], dropna=False):
+        s = None if (s is None or (isinstance(s, float) and pd.isna(s))) else s
+        amounts = [a for a in g.amount if a is not None and not pd.isna(a)]
+        want[(h, s)] = (len(g), sum(amounts) if amounts else None)
+    got = {(r.hour_id, r.store): (r.n_orders, r.revenue) for r in loads.hourly_store_revenue(spark, sf01).collect()}
+    assert got == want
+    df = loads.hourly_store_revenue(spark, sf01)
+    plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    assert "PartitionFilters" in plan and "2024031500" in plan
