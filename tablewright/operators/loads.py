@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 from ..functions import temporal
 from ..functions.joins import bounded_broadcast
 from ..spec import TableSpec
-from .partitioning import NULL_PARTITION, RANGE_NULL_BUCKET, RANGE_OUTSIDE_BUCKET, time_partition_id
+from .partitioning import NULL_PARTITION, RANGE_NULL_BUCKET, RANGE_OUTSIDE_BUCKET, range_bucket, time_partition_id
 from .schema import field_verdicts, table_fields
 
 KEY_COLUMNS = ("load_id", "line_no")
@@ -394,8 +394,6 @@ def final_rows(landed: DataFrame, plan: DataFrame, outcomes_df: DataFrame, cover
 
 def partition_expr(specs: dict[str, TableSpec], value_types: dict[str, T.DataType], load_ts: Column) -> Column:
     """Logical partition id of a row of any declared table, chosen by its ``table_name`` (NULL for none)."""
-    from .partitioning import range_bucket
-
     pid = F.lit(None).cast("string")
     for name, spec in specs.items():
         if spec.is_range:
