@@ -49,13 +49,29 @@ def batch_summary(events: DataFrame) -> DataFrame:
 
 
 def run_kind_totals(
-    spark: SparkSession, landing: str, schema: T.StructType, totals_path: str, checkpoint: str, files_per_trigger: int = 500
+    spark: SparkSession,
+    landing: str,
+    schema: T.StructType,
+    totals_path: str,
+    checkpoint: str,
+    files_per_trigger: int = 500,
+    replay_horizon: str | None = None,
 ) -> DataFrame:
-    """Maintain per-kind totals of distinct records in complete mode; returns the final totals table."""
-    src = sink.file_stream(spark, landing, schema, files_per_trigger).select("seq", "kind", "value")
+    """Maintain per-kind totals of distinct records in complete mode; returns the final totals table.
+
+    Records are counted once by ``seq``. Without ``replay_horizon`` the
+    stream remembers every ``seq`` it has seen (exact, state grows with the
+    feed). With a horizon such as ``"2 days"``, a replayed record is
+    recognised only if it arrives within that delay of the newest arrival time
+    seen, and older state is dropped.
+    """
+    src = sink.file_stream(spark, landing, schema, files_per_trigger).select("seq", "kind", "value", "arrival_ts")
+    if replay_horizon:
+        once = src.withWatermark("arrival_ts", replay_horizon).dropDuplicatesWithinWatermark(["seq"])
+    else:
+        once = src.dropDuplicates(["seq"])
     totals = (
-        src.dropDuplicates(["seq"])
-        .groupBy("kind")
+        once.groupBy("kind")
         .agg(F.count(F.lit(1)).alias("n_records"), F.sum("value").alias("total_value"))
     )
     sink.start_complete(totals, totals_path, checkpoint).awaitTermination()
