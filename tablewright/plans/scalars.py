@@ -192,6 +192,15 @@ def fn_format(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# printf semantics: a NULL printed with %05d is "null" padded to width 5.
+FN_FORMAT_SQL = """
+SELECT c_custkey,
+       coalesce(c_name, 'null') || '|' || coalesce(printf('%05d', c_nationkey), ' null') AS label,
+       CASE WHEN c_acctbal IS NOT NULL THEN format('{:,.2f}', c_acctbal) END AS balance
+FROM customer
+"""
+
+
 def fn_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Base64 of part names (single line), decoded back, and their American Soundex code."""
     p = table(spark, data_dir, "part").select("p_partkey", "p_name")

@@ -48,6 +48,7 @@ CASES = [
     (scalars.fn_trig, scalars.FN_TRIG_SQL),
     (scalars.fn_string, scalars.FN_STRING_SQL),
     (scalars.fn_pattern, scalars.FN_PATTERN_SQL),
+    (scalars.fn_format, scalars.FN_FORMAT_SQL),
     (scalars.fn_date, scalars.FN_DATE_SQL),
     (scalars.fn_conditional, scalars.FN_CONDITIONAL_SQL),
     (scalars.fn_cast, scalars.FN_CAST_SQL),
