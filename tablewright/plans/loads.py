@@ -79,6 +79,70 @@ def check_load_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     return v.select("load_id", "field_name", "verdict", "load_writable")
 
 
+# Expected verdicts in SQL: declared fields (with warehouse types from the Spark type text) full-joined
+# with each load's table fields.
+CHECK_LOAD_SCHEMAS_SQL = r"""
+WITH lb AS (SELECT load_id, table_name FROM load_batches),
+inc AS (SELECT DISTINCT ON (load_id, ordinal) * FROM incoming_fields),
+d0 AS (SELECT i.load_id, l.table_name, i.field_name, lower(trim(i.spark_type)) AS t0 FROM inc i JOIN lb l USING (load_id)),
+d1 AS (SELECT *, t0 LIKE 'array<%>' AS rep,
+              CASE WHEN t0 LIKE 'array<%>' THEN substr(t0, 7, length(t0) - 7) ELSE t0 END AS t1 FROM d0),
+d2 AS (SELECT *, regexp_matches(t1, '^decimal\(\s*\d+\s*,\s*\d+\s*\)$') AS isdec,
+              TRY_CAST(regexp_extract(t1, '^decimal\(\s*(\d+)\s*,\s*(\d+)\s*\)$', 1) AS INTEGER) AS p,
+              TRY_CAST(regexp_extract(t1, '^decimal\(\s*(\d+)\s*,\s*(\d+)\s*\)$', 2) AS INTEGER) AS s FROM d1),
+d AS (SELECT *, CASE
+        WHEN isdec THEN CASE WHEN s <= 9 AND p - s <= 29 THEN 'NUMERIC' ELSE 'BIGNUMERIC' END
+        WHEN t1 IN ('bigint', 'long', 'int', 'integer', 'smallint', 'short', 'tinyint', 'byte') THEN 'INT64'
+        WHEN t1 IN ('double', 'float', 'real') THEN 'FLOAT64'
+        WHEN t1 = 'string' THEN 'STRING'
+        WHEN t1 IN ('timestamp', 'timestamp_ltz') THEN 'TIMESTAMP'
+        WHEN t1 = 'timestamp_ntz' THEN 'DATETIME'
+        WHEN t1 = 'date' THEN 'DATE'
+        WHEN t1 = 'boolean' THEN 'BOOL'
+        WHEN t1 = 'binary' THEN 'BYTES'
+        ELSE 'UNSUPPORTED' END AS it FROM d2),
+tf AS (SELECT DISTINCT ON (table_name, field_path) table_name, field_path AS field_name, field_type, mode, precision, scale
+       FROM column_specs WHERE NOT contains(field_path, '.')),
+tfl AS (SELECT l.load_id, l.table_name, tf.field_name, tf.field_type, tf.mode, tf.precision, tf.scale FROM lb l JOIN tf USING (table_name)),
+j AS (SELECT coalesce(d.load_id, t.load_id) AS load_id, coalesce(d.table_name, t.table_name) AS table_name,
+             coalesce(d.field_name, t.field_name) AS field_name, d.it, d.rep, d.p, d.s, t.field_type, t.mode, t.precision, t.scale
+      FROM d FULL JOIN tfl t ON d.load_id = t.load_id AND d.field_name = t.field_name),
+v AS (SELECT load_id, field_name, CASE
+        WHEN table_name NOT IN (SELECT table_name FROM tf) THEN 'no_table'
+        WHEN it IS NOT NULL AND field_type IS NULL THEN 'not_in_table'
+        WHEN it IS NULL AND mode = 'REQUIRED' THEN 'missing_required'
+        WHEN it IS NULL THEN 'omitted'
+        WHEN NOT (it = field_type OR (it = 'NUMERIC' AND field_type = 'BIGNUMERIC')) THEN 'type'
+        WHEN rep <> (mode = 'REPEATED') THEN 'mode'
+        WHEN field_type IN ('NUMERIC', 'BIGNUMERIC') AND it IN ('NUMERIC', 'BIGNUMERIC')
+             AND (p > coalesce(precision, 38) OR s > coalesce(scale, 9)) THEN 'precision'
+        ELSE 'ok' END AS verdict FROM j)
+SELECT load_id, field_name, verdict, bool_and(verdict IN ('ok', 'omitted')) OVER (PARTITION BY load_id) AS load_writable FROM v
+"""
+
+_ORDER_FIELDS = ("order_id", "order_ts", "order_count", "store_code", "amount", "currency", "status", "note")
+
+# Expected NULL counts in SQL: per load and REQUIRED field, NULLs in the delivered rows (every row when undeclared).
+ENFORCE_REQUIRED_FIELDS_SQL = (
+    """
+WITH tf AS (SELECT DISTINCT ON (table_name, field_path) table_name, field_path AS field_name, mode
+            FROM column_specs WHERE NOT contains(field_path, '.')),
+req AS (SELECT l.load_id, tf.field_name FROM load_batches l JOIN tf USING (table_name) WHERE tf.mode = 'REQUIRED'),
+decl AS (SELECT DISTINCT load_id, field_name FROM incoming_fields),
+c AS (SELECT load_id, count(*) AS n, """
+    + ", ".join(f"count(*) FILTER (WHERE {f} IS NULL) AS z_{f}" for f in _ORDER_FIELDS)
+    + """ FROM landed_orders GROUP BY load_id),
+x AS (SELECT r.load_id, r.field_name,
+        CAST(CASE WHEN d.field_name IS NULL THEN coalesce(c.n, 0) ELSE coalesce(CASE r.field_name """
+    + " ".join(f"WHEN '{f}' THEN c.z_{f}" for f in _ORDER_FIELDS)
+    + """ ELSE c.n END, 0) END AS BIGINT) AS null_count
+      FROM req r LEFT JOIN decl d ON d.load_id = r.load_id AND d.field_name = r.field_name
+      LEFT JOIN c ON c.load_id = r.load_id)
+SELECT load_id, field_name, null_count, bool_and(null_count = 0) OVER (PARTITION BY load_id) AS load_passes FROM x
+"""
+)
+
+
 def enforce_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load and REQUIRED field of its table: how many NULLs the load would write there."""
     i = LoadInputs.read(spark, data_dir)

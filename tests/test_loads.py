@@ -92,3 +92,12 @@ def test_hourly_store_revenue_matches_replay(spark, sf01):
     df = loads.hourly_store_revenue(spark, sf01)
     plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
     assert "PartitionFilters" in plan and "2024031500" in plan
+
+
+@pytest.mark.parametrize("which", ["sf001", "sf01", "odd"])
+def test_schema_gate_and_required_counts_match_sql(spark, request, which):
+    from .sql_check import assert_same
+
+    d = request.getfixturevalue(which)
+    assert_same(loads.check_load_schemas(spark, d), d, loads.CHECK_LOAD_SCHEMAS_SQL)
+    assert_same(loads.enforce_required_fields(spark, d), d, loads.ENFORCE_REQUIRED_FIELDS_SQL)
