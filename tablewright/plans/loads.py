@@ -163,6 +163,38 @@ def overwrite_single_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.single_partition(plan, L.partition_stats(i.landed, plan))
 
 
+# Expected validation in SQL: unit of the target's time partitioning, a name of only digits of the unit's
+# length forming a real date, and the load's rows outside the named partition.
+OVERWRITE_SINGLE_PARTITION_SQL = """
+WITH l AS (
+  SELECT b.load_id, b.table_name, b.date_partition,
+         CASE WHEN s.partition_field IS NOT NULL THEN s.partition_type END AS unit
+  FROM load_batches b LEFT JOIN table_specs s USING (table_name) WHERE b.date_partition IS NOT NULL),
+f AS (SELECT *, CASE unit WHEN 'HOUR' THEN '%Y%m%d%H' WHEN 'DAY' THEN '%Y%m%d' WHEN 'MONTH' THEN '%Y%m' WHEN 'YEAR' THEN '%Y' END AS fmt,
+             CASE unit WHEN 'HOUR' THEN 10 WHEN 'DAY' THEN 8 WHEN 'MONTH' THEN 6 WHEN 'YEAR' THEN 4 END AS len FROM l),
+v AS (SELECT *, CASE WHEN unit IS NULL THEN false
+                     WHEN NOT regexp_full_match(date_partition, '[0-9]+') OR length(date_partition) <> len THEN false
+                     ELSE CASE unit
+                            WHEN 'HOUR' THEN try_strptime(date_partition, '%Y%m%d%H')
+                            WHEN 'DAY' THEN try_strptime(date_partition, '%Y%m%d')
+                            WHEN 'MONTH' THEN try_strptime(date_partition, '%Y%m')
+                            ELSE try_strptime(date_partition, '%Y') END IS NOT NULL
+                          AND CAST(substr(date_partition, 1, 4) AS INTEGER) >= 1 END AS valid_name
+      FROM f),
+r AS (SELECT v.load_id, count(o.load_id) AS n_rows,
+             count(o.load_id) FILTER (WHERE o.order_ts IS NULL OR CASE v.unit
+               WHEN 'HOUR' THEN strftime(timezone('UTC', o.order_ts), '%Y%m%d%H')
+               WHEN 'DAY' THEN strftime(timezone('UTC', o.order_ts), '%Y%m%d')
+               WHEN 'MONTH' THEN strftime(timezone('UTC', o.order_ts), '%Y%m')
+               ELSE strftime(timezone('UTC', o.order_ts), '%Y') END <> v.date_partition) AS n_out
+      FROM v LEFT JOIN landed_orders o ON o.load_id = v.load_id GROUP BY v.load_id)
+SELECT v.load_id, v.table_name, v.date_partition, v.unit, v.valid_name, r.n_rows,
+       CASE WHEN v.valid_name THEN r.n_out END AS rows_outside,
+       coalesce(v.valid_name AND r.n_out = 0 AND v.unit IS NOT NULL, false) AS accepted
+FROM v JOIN r USING (load_id)
+"""
+
+
 def evolve_schema_on_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final table schemas after loads add new fields and relax REQUIRED ones.
 
