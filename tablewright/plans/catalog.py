@@ -18,6 +18,7 @@ from pyspark.sql.utils import AnalysisException
 from ..operators import loads as L
 from ..spec import TableSpec, load_specs, warehouse_spark_type
 from ..workspace import exists, run_dir, table
+from .loads import CHECK_LOAD_SCHEMAS_SQL
 
 
 def declared_struct(column_specs_rows: list, table_name: str) -> T.StructType:
@@ -117,6 +118,19 @@ def create_insert_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table("`lab`.`table_summary`")
 
 
+# Expected summary in SQL: top-level declared columns per table, and rows of writable append loads.
+CREATE_INSERT_TABLE_SQL = f"""
+WITH v AS ({CHECK_LOAD_SCHEMAS_SQL}),
+w AS (SELECT load_id, bool_and(load_writable) AS writable FROM v GROUP BY load_id),
+tf AS (SELECT DISTINCT table_name, field_path FROM column_specs WHERE NOT contains(field_path, '.')),
+r AS (SELECT b.table_name, count(*) AS n FROM landed_orders o JOIN load_batches b USING (load_id) JOIN w USING (load_id)
+      WHERE lower(trim(b.write_mode)) = 'append' AND w.writable GROUP BY b.table_name)
+SELECT s.table_name, CAST((SELECT count(*) FROM tf WHERE tf.table_name = s.table_name) AS INTEGER) AS n_columns,
+       coalesce(r.n, 0) AS n_rows
+FROM table_specs s LEFT JOIN r USING (table_name)
+"""
+
+
 def register_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """An existing data folder registered, without copying, as ``lab.all_types_ext``; its columns."""
     base = run_dir(spark, "register-table")

@@ -27,7 +27,7 @@ from ..operators.tables import read_table, write_table
 from ..sources.formats import format_name
 from ..spec import TableSpec, load_specs
 from ..workspace import exists, remove_own, run_dir, table
-from .loads import LoadInputs
+from .loads import CHECK_LOAD_SCHEMAS_SQL, ENFORCE_REQUIRED_FIELDS_SQL, LoadInputs
 
 LANDED_COLUMNS = (
     "load_id", "line_no", "order_id", "order_ts", "order_count", "store_code", "amount", "currency", "status", "note",
@@ -284,6 +284,20 @@ def write_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Expected publishing in SQL: direct loads that pass the schema gate and have no NULL in a REQUIRED field.
+WRITE_ALL_OR_NOTHING_SQL = f"""
+WITH v AS ({CHECK_LOAD_SCHEMAS_SQL}),
+w AS (SELECT load_id, bool_and(load_writable) AS writable FROM v GROUP BY load_id),
+e AS ({ENFORCE_REQUIRED_FIELDS_SQL}),
+p AS (SELECT load_id, bool_and(load_passes) AS passes FROM e GROUP BY load_id),
+n AS (SELECT load_id, count(*) AS n FROM landed_orders GROUP BY load_id),
+g AS (SELECT b.load_id, b.table_name, coalesce(w.writable, false) AND coalesce(p.passes, true) AS published, coalesce(n.n, 0) AS n
+      FROM load_batches b LEFT JOIN w USING (load_id) LEFT JOIN p USING (load_id) LEFT JOIN n USING (load_id)
+      WHERE lower(b.write_method) = 'direct')
+SELECT load_id, table_name, published, CAST(CASE WHEN published THEN n ELSE 0 END AS BIGINT) AS rows_published FROM g
+"""
+
+
 def write_at_least_once_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """At-least-once loads appended as delivered (retries repeat rows), read back without repeats.
 

@@ -144,3 +144,10 @@ def test_daily_store_revenue_matches_replay(spark, sf01):
         amounts = [a for a in g.amount if a is not None and not pd.isna(a)]
         want[(d, s)] = (len(g), sum(amounts) if amounts else None, sum(1 for a in amounts if a < 0))
     assert got == want
+
+
+def test_publishing_and_catalog_summary_match_sql(spark, sf01):
+    from .sql_check import assert_same
+
+    assert_same(writes.write_all_or_nothing(spark, sf01), sf01, writes.WRITE_ALL_OR_NOTHING_SQL)
+    assert_same(catalog.create_insert_table(spark, sf01), sf01, catalog.CREATE_INSERT_TABLE_SQL)
