@@ -156,6 +156,25 @@ def conform_load_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.conform_rows(i.landed, i.plan(spark), i.specs())
 
 
+# Expected conformed rows in SQL: rows of writable loads; a field is kept only when the load declared it with an
+# ok verdict; amounts at the widest declared scale; channel is declared by no load and stays NULL.
+CONFORM_LOAD_FRAMES_SQL = (
+    f"""
+WITH v AS ({CHECK_LOAD_SCHEMAS_SQL}),
+w AS (SELECT load_id, bool_and(load_writable) AS writable, """
+    + ", ".join(f"bool_or(field_name = '{f}' AND verdict = 'ok') AS k_{f}" for f in _ORDER_FIELDS)
+    + """ FROM v GROUP BY load_id)
+SELECT b.table_name, o.load_id, o.line_no, """
+    + ", ".join(
+        f"CAST(CASE WHEN w.k_{f} THEN o.{f} END AS DECIMAL(20,4)) AS {f}" if f == "amount" else f"CASE WHEN w.k_{f} THEN o.{f} END AS {f}"
+        for f in _ORDER_FIELDS
+    )
+    + """, CAST(NULL AS VARCHAR) AS channel
+FROM landed_orders o JOIN load_batches b USING (load_id) JOIN w USING (load_id) WHERE w.writable
+"""
+)
+
+
 def overwrite_single_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation of loads that name one partition to overwrite."""
     i = LoadInputs.read(spark, data_dir)
