@@ -328,6 +328,99 @@ def _order_output(tables: DataFrame, landed: DataFrame) -> DataFrame:
     )
 
 
+# Expected final tables in SQL. Each load's success follows from static checks (known table, schema gate,
+# REQUIRED fields, valid single partition, no dynamic overwrite of an ingestion-time table) and table existence
+# (the first load passing them and allowed to create the table creates it). A delivered row survives unless a
+# later successful load replaced its whole table or its partition.
+LOAD_REPLAY_SQL = (
+    f"""
+WITH chk AS ({CHECK_LOAD_SCHEMAS_SQL}),
+wr AS (SELECT load_id, bool_and(load_writable) AS writable, """
+    + ", ".join(f"bool_or(field_name = '{f}' AND verdict = 'ok') AS k_{f}" for f in _ORDER_FIELDS)
+    + f""" FROM chk GROUP BY load_id),
+enf AS ({ENFORCE_REQUIRED_FIELDS_SQL}),
+ps AS (SELECT load_id, bool_and(load_passes) AS passes FROM enf GROUP BY load_id),
+sp AS ({OVERWRITE_SINGLE_PARTITION_SQL}),
+lb AS (
+  SELECT b.*, lower(trim(b.write_mode)) AS m,
+         row_number() OVER (PARTITION BY b.table_name ORDER BY b.load_ts, b.load_id) AS seq,
+         s.table_name IS NOT NULL AS known, s.partition_field AS pf, s.partition_type AS pt,
+         s.range_start AS rs, s.range_end AS re, s.range_interval AS ri
+  FROM load_batches b LEFT JOIN table_specs s USING (table_name)),
+st AS (
+  SELECT lb.*,
+         m = 'overwrite' AND date_partition IS NOT NULL AS is_single,
+         m = 'overwrite' AND date_partition IS NULL AND upper(coalesce(partition_overwrite_mode, 'STATIC')) = 'DYNAMIC' AS is_dyn,
+         known AND coalesce(wr.writable, false) AND coalesce(ps.passes, true)
+           AND NOT (m = 'overwrite' AND date_partition IS NOT NULL AND NOT coalesce(sp2.accepted, false))
+           AND NOT (m = 'overwrite' AND date_partition IS NULL AND upper(coalesce(partition_overwrite_mode, 'STATIC')) = 'DYNAMIC'
+                    AND pf IS NULL AND pt IS NOT NULL) AS static_ok
+  FROM lb LEFT JOIN wr USING (load_id) LEFT JOIN ps USING (load_id)
+       LEFT JOIN (SELECT load_id, accepted FROM sp) sp2 USING (load_id)),
+fs AS (SELECT *, min(CASE WHEN static_ok AND create_disposition <> 'CREATE_NEVER' THEN seq END) OVER (PARTITION BY table_name) AS first_seq FROM st),
+oc AS (
+  SELECT *, CASE
+      WHEN NOT (static_ok AND first_seq IS NOT NULL AND seq >= first_seq AND NOT (seq > first_seq AND m = 'errorifexists')) THEN 'none'
+      WHEN seq = first_seq THEN 'replace_all'
+      WHEN m = 'append' THEN 'append'
+      WHEN m = 'ignore' THEN 'ignored'
+      WHEN is_single THEN 'replace_partition'
+      WHEN is_dyn AND pf IS NOT NULL THEN 'replace_touched'
+      ELSE 'replace_all' END AS action
+  FROM fs),
+rows AS (
+  SELECT oc.table_name, oc.seq, oc.action, oc.date_partition, o.*,
+         CASE WHEN oc.ri IS NOT NULL AND oc.pf = 'order_count' THEN CAST(
+                CASE WHEN o.order_count IS NULL THEN -1 WHEN o.order_count < oc.rs OR o.order_count >= oc.re THEN 0
+                     ELSE (o.order_count - oc.rs) // oc.ri + 1 END AS VARCHAR)
+              WHEN oc.pf = 'order_ts' THEN CASE oc.pt
+                WHEN 'HOUR' THEN strftime(timezone('UTC', o.order_ts), '%Y%m%d%H')
+                WHEN 'DAY' THEN strftime(timezone('UTC', o.order_ts), '%Y%m%d')
+                WHEN 'MONTH' THEN strftime(timezone('UTC', o.order_ts), '%Y%m')
+                ELSE strftime(timezone('UTC', o.order_ts), '%Y') END
+         END AS pid,
+         wr.k_order_id, wr.k_order_ts, wr.k_order_count, wr.k_store_code, wr.k_amount, wr.k_currency, wr.k_status, wr.k_note
+  FROM landed_orders o JOIN oc USING (load_id) JOIN wr USING (load_id)
+  WHERE oc.action IN ('replace_all', 'append', 'replace_partition', 'replace_touched')),
+full_cover AS (SELECT table_name, max(seq) AS full_seq FROM oc WHERE action = 'replace_all' GROUP BY table_name),
+part_cover AS (
+  SELECT table_name, pid, max(seq) AS cover_seq FROM (
+    SELECT table_name, pid, seq FROM rows WHERE action = 'replace_touched' AND pid IS NOT NULL
+    UNION ALL
+    SELECT table_name, date_partition, seq FROM oc WHERE action = 'replace_partition') GROUP BY table_name, pid)
+SELECT r.table_name, r.load_id, r.line_no, """
+    + ", ".join(f"CASE WHEN r.k_{f} THEN r.{f} END AS {f}" for f in _ORDER_FIELDS)
+    + """
+FROM rows r LEFT JOIN full_cover f USING (table_name) LEFT JOIN part_cover c ON c.table_name = r.table_name AND c.pid = r.pid
+WHERE r.seq >= coalesce(f.full_seq, 0) AND (r.pid IS NULL OR r.seq >= coalesce(c.cover_seq, 0))
+"""
+)
+LOAD_ORDER_BATCHES_SQL = LOAD_REPLAY_SQL
+
+# The replay of only the loads run by 2024-04-15 12:00 UTC, rows of the day-partitioned table.
+READ_AS_OF_SQL = (
+    "WITH load_batches AS (SELECT * FROM main.load_batches WHERE load_ts <= TIMESTAMPTZ '2024-04-15 12:00:00+00'), "
+    f"r AS ({LOAD_REPLAY_SQL}) SELECT load_id, line_no, "
+    + ", ".join(_ORDER_FIELDS)
+    + " FROM r WHERE table_name = 'shop.orders_by_day'"
+)
+
+DAILY_STORE_REVENUE_SQL = f"""
+WITH r AS ({LOAD_REPLAY_SQL})
+SELECT CAST(timezone('UTC', order_ts) AS DATE) AS day, upper(trim(store_code, ' \t')) AS store, count(*) AS n_orders,
+       CAST(sum(amount) AS DECIMAL(38,2)) AS revenue, count(*) FILTER (WHERE amount < 0) AS n_refunds
+FROM r WHERE table_name = 'shop.orders_by_day' GROUP BY 1, 2
+"""
+
+HOURLY_STORE_REVENUE_SQL = f"""
+WITH r AS ({LOAD_REPLAY_SQL})
+SELECT strftime(timezone('UTC', order_ts), '%Y%m%d%H') AS hour_id, upper(trim(store_code, ' \t')) AS store,
+       count(*) AS n_orders, CAST(sum(amount) AS DECIMAL(38,2)) AS revenue
+FROM r WHERE table_name = 'shop.orders_by_hour' AND CAST(timezone('UTC', order_ts) AS DATE) = DATE '2024-03-15'
+GROUP BY 1, 2
+"""
+
+
 def load_order_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final contents of every declared order table after replaying all loads."""
     i = LoadInputs.read(spark, data_dir)

@@ -101,3 +101,20 @@ def test_schema_gate_and_required_counts_match_sql(spark, request, which):
     d = request.getfixturevalue(which)
     assert_same(loads.check_load_schemas(spark, d), d, loads.CHECK_LOAD_SCHEMAS_SQL)
     assert_same(loads.enforce_required_fields(spark, d), d, loads.ENFORCE_REQUIRED_FIELDS_SQL)
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_replay_sql_agrees_with_sequential_replay(request, which):
+    d = request.getfixturevalue(which)
+    cols, rows = duckdb_rows(d, loads.LOAD_REPLAY_SQL)
+    want, _ = replay(d)
+    assert cols == list(want.columns)
+    assert normalized(rows) == _pd_rows(want)
+
+
+def test_replay_based_queries_match_sql(spark, sf01):
+    from .sql_check import assert_same
+
+    for name in ("load_order_batches", "read_as_of", "daily_store_revenue", "hourly_store_revenue", "conform_load_frames",
+                 "overwrite_single_partition"):
+        assert_same(getattr(loads, name)(spark, sf01), sf01, getattr(loads, name.upper() + "_SQL"))
