@@ -265,6 +265,55 @@ def evolve_schema_on_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return orig.unionByName(added)
 
 
+# Warehouse type of a Spark type text in SQL (arrays map to their element type).
+_WAREHOUSE_TYPE_SQL = r"""
+CASE
+  WHEN regexp_matches(t1, '^decimal\(\s*\d+\s*,\s*\d+\s*\)$') THEN
+    CASE WHEN CAST(regexp_extract(t1, '^decimal\(\s*(\d+)\s*,\s*(\d+)\s*\)$', 2) AS INTEGER) <= 9
+          AND CAST(regexp_extract(t1, '^decimal\(\s*(\d+)\s*,\s*(\d+)\s*\)$', 1) AS INTEGER)
+            - CAST(regexp_extract(t1, '^decimal\(\s*(\d+)\s*,\s*(\d+)\s*\)$', 2) AS INTEGER) <= 29
+         THEN 'NUMERIC' ELSE 'BIGNUMERIC' END
+  WHEN t1 IN ('bigint', 'long', 'int', 'integer', 'smallint', 'short', 'tinyint', 'byte') THEN 'INT64'
+  WHEN t1 IN ('double', 'float', 'real') THEN 'FLOAT64'
+  WHEN t1 = 'string' THEN 'STRING'
+  WHEN t1 IN ('timestamp', 'timestamp_ltz') THEN 'TIMESTAMP'
+  WHEN t1 = 'timestamp_ntz' THEN 'DATETIME'
+  WHEN t1 = 'date' THEN 'DATE'
+  WHEN t1 = 'boolean' THEN 'BOOL'
+  WHEN t1 = 'binary' THEN 'BYTES'
+  ELSE 'UNSUPPORTED' END
+"""
+
+# Expected final schemas in SQL: original fields (relaxed where an accepted load declared a REQUIRED field
+# nullable) and fields added by accepted loads, after the originals by first addition, then name.
+EVOLVE_SCHEMA_ON_LOAD_SQL = f"""
+WITH chk AS ({CHECK_LOAD_SCHEMAS_SQL}),
+seqs AS (SELECT load_id, table_name, row_number() OVER (PARTITION BY table_name ORDER BY load_ts, load_id) AS seq FROM load_batches),
+acc AS (SELECT load_id FROM chk GROUP BY load_id HAVING bool_and(verdict IN ('ok', 'omitted', 'not_in_table'))),
+inc AS (SELECT *, CASE WHEN t0 LIKE 'array<%>' THEN substr(t0, 7, length(t0) - 7) ELSE t0 END AS t1
+        FROM (SELECT DISTINCT ON (load_id, ordinal) *, lower(trim(spark_type)) AS t0 FROM incoming_fields)),
+tf AS (SELECT DISTINCT ON (table_name, field_path) table_name, field_path AS field_name, ordinal, field_type, mode
+       FROM column_specs WHERE NOT contains(field_path, '.')),
+acc_fields AS (
+  SELECT s.table_name, s.seq, c.load_id, c.field_name, c.verdict, i.nullable, {_WAREHOUSE_TYPE_SQL} AS wh
+  FROM chk c JOIN acc USING (load_id) JOIN seqs s USING (load_id)
+  JOIN inc i ON i.load_id = c.load_id AND i.field_name = c.field_name),
+rel AS (SELECT DISTINCT a.table_name, a.field_name FROM acc_fields a JOIN tf t USING (table_name, field_name)
+        WHERE a.verdict = 'ok' AND t.mode = 'REQUIRED' AND a.nullable),
+orig AS (SELECT t.table_name, t.ordinal, t.field_name, t.field_type,
+                CASE WHEN r.field_name IS NOT NULL THEN 'NULLABLE' ELSE t.mode END AS mode, CAST(NULL AS BIGINT) AS added_by_load
+         FROM tf t LEFT JOIN rel r USING (table_name, field_name)),
+firsts AS (SELECT table_name, field_name, min(seq) AS seq, arg_min(load_id, seq) AS load_id, arg_min(wh, seq) AS wh
+           FROM acc_fields WHERE verdict = 'not_in_table' AND table_name IN (SELECT table_name FROM tf) GROUP BY 1, 2),
+mx AS (SELECT table_name, max(ordinal) AS m FROM tf GROUP BY 1)
+SELECT table_name, ordinal, field_name, field_type, mode, added_by_load FROM orig
+UNION ALL
+SELECT f.table_name, CAST(mx.m + row_number() OVER (PARTITION BY f.table_name ORDER BY f.seq, f.field_name) AS INTEGER),
+       f.field_name, f.wh, 'NULLABLE', f.load_id
+FROM firsts f JOIN mx USING (table_name)
+"""
+
+
 def _value_types(specs: dict[str, TableSpec]) -> dict[str, T.DataType]:
     return {c.name: c.spark_type() for s in specs.values() for c in s.columns}
 
