@@ -381,9 +381,9 @@ def _order_output(tables: DataFrame, landed: DataFrame) -> DataFrame:
 # REQUIRED fields, valid single partition, no dynamic overwrite of an ingestion-time table) and table existence
 # (the first load passing them and allowed to create the table creates it). A delivered row survives unless a
 # later successful load replaced its whole table or its partition.
-LOAD_REPLAY_SQL = (
+_REPLAY_OUTCOME_CTES = (
     f"""
-WITH chk AS ({CHECK_LOAD_SCHEMAS_SQL}),
+chk AS ({CHECK_LOAD_SCHEMAS_SQL}),
 wr AS (SELECT load_id, bool_and(load_writable) AS writable, """
     + ", ".join(f"bool_or(field_name = '{f}' AND verdict = 'ok') AS k_{f}" for f in _ORDER_FIELDS)
     + f""" FROM chk GROUP BY load_id),
@@ -397,7 +397,7 @@ lb AS (
          s.range_start AS rs, s.range_end AS re, s.range_interval AS ri
   FROM load_batches b LEFT JOIN table_specs s USING (table_name)),
 st AS (
-  SELECT lb.*,
+  SELECT lb.*, wr.writable, ps.passes, sp2.accepted,
          m = 'overwrite' AND date_partition IS NOT NULL AS is_single,
          m = 'overwrite' AND date_partition IS NULL AND upper(coalesce(partition_overwrite_mode, 'STATIC')) = 'DYNAMIC' AS is_dyn,
          known AND coalesce(wr.writable, false) AND coalesce(ps.passes, true)
@@ -415,8 +415,23 @@ oc AS (
       WHEN m = 'ignore' THEN 'ignored'
       WHEN is_single THEN 'replace_partition'
       WHEN is_dyn AND pf IS NOT NULL THEN 'replace_touched'
-      ELSE 'replace_all' END AS action
-  FROM fs),
+      ELSE 'replace_all' END AS action,
+    CASE
+      WHEN NOT known THEN 'unknown_table'
+      WHEN NOT coalesce(writable, false) THEN 'schema_not_writable'
+      WHEN NOT coalesce(passes, true) THEN 'required_null'
+      WHEN is_single AND NOT coalesce(accepted, false) THEN 'invalid_partition'
+      WHEN is_dyn AND pf IS NULL AND pt IS NOT NULL THEN 'dynamic_overwrite_on_ingestion_time'
+      WHEN first_seq IS NULL OR seq < first_seq THEN 'table_not_found'
+      WHEN seq > first_seq AND m = 'errorifexists' THEN 'table_exists' END AS reason
+  FROM fs)
+"""
+)
+
+LOAD_REPLAY_SQL = (
+    "WITH "
+    + _REPLAY_OUTCOME_CTES
+    + """,
 rows AS (
   SELECT oc.table_name, oc.seq, oc.action, oc.date_partition, o.*,
          CASE WHEN oc.ri IS NOT NULL AND oc.pf = 'order_count' THEN CAST(
@@ -446,6 +461,16 @@ WHERE r.seq >= coalesce(f.full_seq, 0) AND (r.pid IS NULL OR r.seq >= coalesce(c
 )
 LOAD_ORDER_BATCHES_SQL = LOAD_REPLAY_SQL
 
+# Failed loads per table and reason, with the delivered rows they did not write.
+LOAD_FAILURE_SUMMARY_SQL = (
+    "WITH "
+    + _REPLAY_OUTCOME_CTES
+    + """, n AS (SELECT load_id, count(*) AS n FROM landed_orders GROUP BY load_id)
+SELECT oc.table_name, oc.reason, count(*) AS n_loads, CAST(coalesce(sum(n.n), 0) AS BIGINT) AS n_rows
+FROM oc LEFT JOIN n USING (load_id) WHERE oc.reason IS NOT NULL GROUP BY 1, 2
+"""
+)
+
 # The replay of only the loads run by 2024-04-15 12:00 UTC, rows of the day-partitioned table.
 READ_AS_OF_SQL = (
     "WITH load_batches AS (SELECT * FROM main.load_batches WHERE load_ts <= TIMESTAMPTZ '2024-04-15 12:00:00+00'), "

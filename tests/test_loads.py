@@ -116,5 +116,5 @@ def test_replay_based_queries_match_sql(spark, sf01):
     from .sql_check import assert_same
 
     for name in ("load_order_batches", "read_as_of", "daily_store_revenue", "hourly_store_revenue", "conform_load_frames",
-                 "overwrite_single_partition", "evolve_schema_on_load"):
+                 "overwrite_single_partition", "evolve_schema_on_load", "load_failure_summary"):
         assert_same(getattr(loads, name)(spark, sf01), sf01, getattr(loads, name.upper() + "_SQL"))
