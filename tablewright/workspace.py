@@ -22,29 +22,23 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+    if not (spark.sparkContext.master or "").startswith("local["):
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
     # A local session without a checkpoint folder: use a private one.
-    root = tempfile.mkdtemp(prefix="tablewright-")
+    root = "file:" + tempfile.mkdtemp(prefix="tablewright-")
     spark.sparkContext.setCheckpointDir(root)
     return root
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
-    """A new, empty folder for one run of ``job`` under the shared checkpoint folder."""
-    root = _checkpoint_root(spark)
-    path = os.path.join(root.removeprefix("file:"), "tablewright-runs", f"{job}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A new, empty folder for one run of ``job`` under the shared checkpoint folder, as a full path that
+    Spark resolves the same way on every machine."""
+    fs, path = _fs_path(spark, f"{_checkpoint_root(spark)}/tablewright-runs/{job}-{uuid.uuid4().hex[:12]}")
+    fs.mkdirs(path)
+    return fs.makeQualified(path).toString()
 
 
 def reread(spark: SparkSession, df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
@@ -80,10 +74,10 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def ship_by_value(fn) -> None:
-    """Let Python workers run ``fn`` without this package installed: its module is
+    """Let Python workers run ``fn`` without this package installed: what it uses of the package is
     serialised with the function instead of imported by name."""
-    module = sys.modules.get(getattr(fn, "__module__", ""), None)
-    if module is not None and module.__name__.split(".")[0] == __name__.split(".")[0]:
-        from pyspark import cloudpickle
+    from pyspark import cloudpickle
 
-        cloudpickle.register_pickle_by_value(module)
+    package = sys.modules[__name__.split(".")[0]]
+    if fn.__module__.split(".")[0] == package.__name__:
+        cloudpickle.register_pickle_by_value(package)
