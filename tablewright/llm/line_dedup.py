@@ -15,6 +15,8 @@ from tablewright.llm.text import WHITE_SPACE, lower_ascii
 from tablewright.workspace import table
 
 MIN_DOCUMENTS = 10
+#: A line of more words is a passage, which may have a limit of its own.
+PASSAGE_WORDS = 50
 
 
 def _lines(text: Column) -> Column:
@@ -25,30 +27,30 @@ def _text_key(text: Column) -> Column:
     return F.xxhash64(F.coalesce(text, F.lit("")))
 
 
-def keep_bitmaps(documents: DataFrame, min_documents: int = MIN_DOCUMENTS, min_chars: int = 1, keep_first: bool = False) -> DataFrame:
+def keep_bitmaps(documents: DataFrame, min_documents: int = MIN_DOCUMENTS, passage_documents: int | None = None, keep_first: bool = False) -> DataFrame:
     """``doc_id``, ``text_key`` and ``keep_bits`` of each document that loses a line.
 
-    Lines are equal if they are so without white space at the ends and with A-Z in lower case. A line of at
-    least ``min_chars`` characters in at least ``min_documents`` documents goes everywhere, or everywhere but
-    in its first place if ``keep_first``. Bit i of word k in ``keep_bits`` says whether line 64 k + i stays;
+    Lines are equal if they are so without white space at the ends and with A-Z in lower case. A line in at
+    least ``min_documents`` documents goes everywhere, or everywhere but in its first place if ``keep_first``;
+    for lines of over 50 words ``passage_documents`` may set another limit. Blank lines stay. Bit i of word k in ``keep_bits`` says whether line 64 k + i stays;
     words after the last line that goes are left out.
     """
     lines = documents.select("doc_id", _text_key(F.col("text")).alias("text_key"), F.posexplode(_lines(F.col("text"))).alias("position", "line"))
+    passage = F.size(F.split("line", " ")) > PASSAGE_WORDS if passage_documents else F.lit(False)
     hashed = (
         lines.withColumn("line", F.btrim("line", F.lit(WHITE_SPACE)))
-        .where(F.length("line") >= min_chars)
+        .where(F.length("line") > 0)
         .withColumn("key", lower_ascii(F.col("line")))
-        .select(F.xxhash64("key").alias("hash"), F.xxhash64(F.lit(1), "key").alias("check"), "doc_id", "text_key", "position")
+        .select(F.xxhash64("key").alias("hash"), F.xxhash64(F.lit(1), "key").alias("check"), "doc_id", "text_key", "position", passage.alias("passage"))
     )
     line, document = ["hash", "check"], ["doc_id", "text_key"]
     in_order = hashed.repartitionByRange(*line, *document).sortWithinPartitions(*line, *document, "position")
     in_document = Window.partitionBy(*line, *document).orderBy("position")
     firsts = in_order.withColumn("nth", F.row_number().over(in_document)).where("nth = 1")
     place = F.struct(*document, "position")
-    repeated = (
-        firsts.groupBy(*line).agg(F.count("*").alias("documents"), F.min(place).alias("first_place")).where(F.col("documents") >= min_documents)
-    )
-    gone = hashed.join(repeated, line)
+    counted = firsts.groupBy(*line).agg(F.count("*").alias("documents"), F.min(place).alias("first_place"), F.bool_or("passage").alias("passage"))
+    limit = F.when(F.col("passage"), passage_documents or min_documents).otherwise(min_documents)
+    gone = hashed.drop("passage").join(counted.where(F.col("documents") >= limit), line)
     if keep_first:
         gone = gone.where(~place.eqNullSafe(F.col("first_place")))
     bit = F.expr("shiftleft(1L, position % 64)")
@@ -62,7 +64,7 @@ def keep_bitmaps(documents: DataFrame, min_documents: int = MIN_DOCUMENTS, min_c
     return words.groupBy(*document).agg(filled.alias("keep_bits"))
 
 
-def drop_repeated_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS, min_chars: int = 1, keep_first: bool = False) -> DataFrame:
+def drop_repeated_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS, passage_documents: int | None = None, keep_first: bool = False) -> DataFrame:
     """All documents with the text that ``keep_bitmaps`` leaves, and with ``n_lines`` and ``n_dropped``.
 
     A null text counts as one empty line. Documents are told apart by id and text, so rows without an id work
@@ -70,7 +72,7 @@ def drop_repeated_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS
     left with an empty text. An empty table gives no rows; other columns pass through, apart from ones named
     ``n_lines`` or ``n_dropped``, which are replaced.
     """
-    bitmaps = keep_bitmaps(documents, min_documents, min_chars, keep_first).select(F.col("doc_id").alias("_of"), F.col("text_key").alias("_key"), "keep_bits")
+    bitmaps = keep_bitmaps(documents, min_documents, passage_documents, keep_first).select(F.col("doc_id").alias("_of"), F.col("text_key").alias("_key"), "keep_bits")
     rows = documents.drop("keep_bits", "_of", "_key")
     matched = rows.join(bitmaps, F.col("doc_id").eqNullSafe(F.col("_of")) & (_text_key(F.col("text")) == F.col("_key")), "left")
 
