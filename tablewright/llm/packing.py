@@ -26,7 +26,7 @@ WINDOW = 2048
 #: Lengths are rounded up to 1/128 of the window when combinations are chosen.
 STEPS = 128
 #: Documents are packed in blocks of about so many tokens, which bounds a task's memory.
-BLOCK_TOKENS = 1 << 23
+BLOCK_TOKENS = 1 << 22
 #: Sequence ids of a task begin at its number times this.
 SEQUENCES_PER_TASK = 1 << 33
 

@@ -23,7 +23,7 @@ END_ID = 1
 BYTES_PER_ID = 4
 #: Words whose ids a Python worker remembers (about 150 bytes each); it starts anew beyond them, which
 #: changes no result.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 600_000
 
 #: A Latin word and the ASCII punctuation after it. The tokenizer always separates the two. "<" may begin
 #: a special token and "'" a contraction, so words with these are left whole.
