@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.components import connected_components
@@ -29,6 +29,12 @@ BANDS, BAND_VALUES = 40, 6
 #: Members of a family that are compared with as many others in one task.
 BLOCK_MEMBERS = 512
 
+#: Bits of the filter that spares the texts of documents without a family a shuffle: 4 MB, whatever the input.
+#: Some others pass it by chance, and a join drops them.
+FILTER_BITS = 1 << 25
+#: Bits of one row that Spark's bitmap aggregate returns.
+BITMAP_BITS = 1 << 15
+
 _FACTORS = np.random.default_rng(20).integers(1 << 62, 1 << 63, BANDS * BAND_VALUES // 2, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -95,15 +101,33 @@ def linked_parts(sets: list[np.ndarray], first: np.ndarray, percent: int) -> np.
     return part
 
 
+def _slot() -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+
+
+def member_filter(families: DataFrame) -> np.ndarray:
+    """A bit for the slot of each document that has a family, eight to a byte."""
+    slots = families.select(_slot().alias("slot"))
+    part, bit = F.shiftright("slot", 15).alias("part"), F.col("slot") % BITMAP_BITS
+    bits = np.zeros((FILTER_BITS // BITMAP_BITS, BITMAP_BITS // 8), np.uint8)
+    for row in slots.groupBy(part).agg(F.bitmap_construct_agg(bit).alias("bits")).toLocalIterator():
+        bits[row.part] = np.frombuffer(row.bits, np.uint8)
+    return bits.ravel()
+
+
 def family_links(documents: DataFrame, families: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Links (``node``, ``component``) that hold the similar documents of each family together."""
 
+    members = documents.sparkSession.sparkContext.broadcast(member_filter(families))
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+        hashes, bits = WordHashes(), members.value
         for whole in batches:
-            for batch in (whole.slice(k, 500) for k in range(0, whole.num_rows, 500)):
-                sets = [shingle_hashes(split_words(text.as_py()), hashes, shingle_words).tobytes() for text in batch.column(2)]
-                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(sets, pa.binary())], ["doc_id", "family", "shingles"])
+            slots = whole.column(2).to_numpy()
+            likely = whole.filter(pa.array((bits[slots >> 3] >> (slots & 7) & 1).astype(bool)))
+            for batch in (likely.slice(k, 500) for k in range(0, likely.num_rows, 500)):
+                sets = [shingle_hashes(split_words(text.as_py()), hashes, shingle_words).tobytes() for text in batch.column(1)]
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
 
     def compare(group: pa.Table) -> pa.Table:
         doc_ids = group.column("doc_id").to_numpy()
@@ -115,12 +139,12 @@ def family_links(documents: DataFrame, families: DataFrame, shingle_words: int,
         return pa.table({"node": doc_ids[order][~lead], "component": leader[~lead]})
 
     ship_by_value(read)
-    texts = _narrow(documents).join(families, "doc_id").select("doc_id", "family", "text")
-    members = texts.mapInArrow(read, "doc_id bigint, family bigint, shingles binary")
+    sets = _narrow(documents).where("doc_id IS NOT NULL").withColumn("slot", _slot()).mapInArrow(read, "doc_id bigint, shingles binary")
     blocks = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_MEMBERS).cast("int").alias("blocks"))
     own, other = F.col("block"), F.col("other")
     dealt = (
-        members.join(blocks, "family")
+        sets.join(families, "doc_id")
+        .join(blocks, "family")
         .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("doc_id", "family", "shingles", F.least(own, other).alias("low"), F.greatest(own, other).alias("high"), (own <= other).alias("first"))
