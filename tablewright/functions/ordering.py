@@ -4,6 +4,9 @@
 the rows are range-partitioned by the sort keys instead, each task numbers its
 own rows, and a small table of per-partition row counts (one row per
 partition) supplies each partition's offset.
+
+The sorted rows are written once and read for both. Sorting twice would not do:
+each sort draws its own sample, and so its own borders between partitions.
 """
 
 from __future__ import annotations
@@ -11,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..workspace import reread, run_dir
+
 _ID_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
@@ -19,7 +24,9 @@ def with_position(df: DataFrame, order: list[Column], name: str = "pos") -> Data
 
     ``order`` must break all ties, or positions of tied rows are arbitrary.
     """
-    ranked = df.orderBy(*order).withColumn("_tw_mid", F.monotonically_increasing_id())
+    spark = df.sparkSession
+    numbered = df.orderBy(*order).withColumn("_tw_mid", F.monotonically_increasing_id())
+    ranked = reread(spark, numbered, run_dir(spark, "positions") + "/sorted")
     ranked = ranked.withColumn("_tw_part", F.shiftright("_tw_mid", _ID_BITS)).withColumn(
         "_tw_local", F.col("_tw_mid").bitwiseAND(F.lit((1 << _ID_BITS) - 1))
     )

@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..spec import TableSpec
-from ..workspace import exists
-from .partitioning import PARTITION_COLUMN, with_partition_id
+from ..workspace import exists, remove_own, run_dir
+from .partitioning import PARTITION_COLUMN, partition_value, with_partition_id
+
+#: Write id of appended rows without a time partition: they share one folder. Only a dynamic overwrite needs
+#: one of its own, or it would replace that folder.
+APPENDED = "rows"
 
 SAVE_MODES = ("append", "overwrite", "ignore", "errorifexists")
 
@@ -52,8 +56,7 @@ def write_table(
     """Write ``df`` (already in the table's schema) to the table folder ``path``.
 
     ``dynamic`` overwrites only the partition folders the rows touch. Rows with a
-    NULL time partition land in a folder of their own write, so they are always
-    added, never replaced.
+    NULL time partition are always added, never replaced.
     """
     mode = mode.lower()
     if mode not in SAVE_MODES:
@@ -62,7 +65,7 @@ def write_table(
         raise ValueError(
             f"{spec.name}: dynamic partition overwrite is not supported on ingestion-time partitioned tables"
         )
-    write_id = write_id or uuid.uuid4().hex[:12]
+    write_id = write_id or (uuid.uuid4().hex[:12] if dynamic else APPENDED)
     out = df
     writer_opts = {}
     if spec.is_partitioned:
@@ -85,6 +88,18 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, spec: Table
     return spark.read.schema(storage_schema(schema, spec)).format(fmt).load(path)
 
 
+def overwrite_partition(df: DataFrame, path: str, spec: TableSpec, partition_id: str) -> None:
+    """Replace one named partition with ``df``. A row that belongs elsewhere fails the write, and the table
+    stays as it was. Without rows the partition stays too."""
+    if not spec.is_partitioned or spec.is_ingestion_time:
+        raise ValueError(f"{spec.name}: only a table partitioned by one of its columns has partitions to overwrite by name")
+    own = partition_value(df, spec)
+    stray = F.raise_error(F.concat(F.lit(f"row outside partition {partition_id}: "), F.coalesce(own, F.lit("NULL"))))
+    column = spec.partition_field
+    checked = F.when(own.eqNullSafe(F.lit(partition_id)), F.col(column)).otherwise(stray.cast(df.schema[column].dataType))
+    write_table(df.withColumn(column, checked), path, spec, mode="overwrite", dynamic=True)
+
+
 class TableExists(Exception):
     """``errorifexists`` into a table that exists."""
 
@@ -125,8 +140,8 @@ def save_table(
 
     * ``append`` adds rows, creating the table when absent;
     * ``overwrite`` replaces all rows (or, with ``dynamic``, the touched
-      partitions); with ``staging`` the rows are first written completely to
-      that folder, so a failure while computing them leaves the table as it was;
+      partitions); the rows are first written completely to a staging folder, so a
+      failure while computing them leaves the table as it was;
     * ``ignore`` does nothing when the table exists;
     * ``errorifexists`` fails when the table exists;
     * ``CREATE_NEVER`` fails before any work when the table is absent.
@@ -144,9 +159,15 @@ def save_table(
     if mode == "ignore" and present:
         return "ignored"
     rows = require_values(df, spec.required()) if enforce_required else df
+    own_run = None
+    if staging is None and mode == "overwrite" and present:
+        own_run = run_dir(spark, "staged-overwrite")
+        staging = f"{own_run}/rows"
     if staging is not None:
         rows.write.mode("errorifexists").format(fmt).save(staging)
         rows = spark.read.schema(df.schema).format(fmt).load(staging)
     effective = "overwrite" if mode == "overwrite" else "append"
     write_table(rows, path, spec, mode=effective, dynamic=dynamic and mode == "overwrite", fmt=fmt, load_time=load_time)
+    if own_run:
+        remove_own(spark, staging, own_run)
     return "created" if not present else ("replaced" if mode == "overwrite" else "appended")

@@ -96,7 +96,7 @@ def agg_bivariate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     x, y = F.col("l_quantity"), F.col("l_extendedprice")
     return li.groupBy("l_linestatus").agg(
-        F.corr(x, y).alias("corr"), F.covar_pop(x, y).alias("covar_pop"), F.covar_samp(x, y).alias("covar_samp")
+        F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)).alias("corr"), F.covar_pop(x, y).alias("covar_pop"), F.covar_samp(x, y).alias("covar_samp")
     )
 
 

@@ -187,15 +187,14 @@ def fn_format(spark: SparkSession, data_dir: str) -> DataFrame:
     c = table(spark, data_dir, "customer")
     return c.select(
         "c_custkey",
-        F.format_string("%s|%05d", F.col("c_name"), F.col("c_nationkey")).alias("label"),
+        F.format_string("%s|%s", "c_name", F.when(F.col("c_nationkey").isNotNull(), F.format_string("%05d", "c_nationkey"))).alias("label"),
         F.format_number("c_acctbal", 2).alias("balance"),
     )
 
 
-# printf semantics: a NULL printed with %05d is "null" padded to width 5.
 FN_FORMAT_SQL = """
 SELECT c_custkey,
-       coalesce(c_name, 'null') || '|' || coalesce(printf('%05d', c_nationkey), ' null') AS label,
+       coalesce(c_name, 'null') || '|' || coalesce(printf('%05d', c_nationkey), 'null') AS label,
        CASE WHEN c_acctbal IS NOT NULL THEN format('{:,.2f}', c_acctbal) END AS balance
 FROM customer
 """

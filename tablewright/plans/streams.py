@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.temporal import utc_date
+from ..operators.tables import read_table
 from ..spec import TableSpec
 from ..streaming import sink
 
@@ -31,13 +32,13 @@ def run_feed_append(
 ) -> None:
     """Process every landed feed file not yet committed, appending micro-batches to the events table."""
     src = sink.file_stream(spark, landing, schema, files_per_trigger).select(*[f.name for f in schema.fields])
-    q = sink.start_append(src, table_path, spec, checkpoint, "stream_name", "batch_id", FEED_RECORD_KEY)
+    q = sink.start_append(src, table_path, spec, checkpoint, FEED_RECORD_KEY)
     q.awaitTermination()
 
 
-def feed_events(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame:
+def feed_events(spark: SparkSession, table_path: str, schema: T.StructType, spec: TableSpec) -> DataFrame:
     """The events table: one row per feed record, with its UTC event day."""
-    stored = sink.read_replaced(spark, table_path, schema)
+    stored = read_table(spark, table_path, schema, spec)
     return stored.select(*[f.name for f in schema.fields], utc_date("event_ts").alias("event_day"))
 
 
@@ -63,7 +64,7 @@ def run_kind_totals(
     stream remembers every ``seq`` it has seen (exact, state grows with the
     feed). With a horizon such as ``"2 days"``, a replayed record is
     recognised only if it arrives within that delay of the newest arrival time
-    seen, and older state is dropped.
+    seen, and older state is dropped; so are new records that arrive later than that.
     """
     src = sink.file_stream(spark, landing, schema, files_per_trigger).select("seq", "kind", "value", "arrival_ts")
     if replay_horizon:

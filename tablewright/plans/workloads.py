@@ -148,11 +148,11 @@ def text_classifier(spark: SparkSession, data_dir: str, holdout_mod: int = 10, h
     Labelled documents with ``doc_id mod 10 = 3`` are held out and scored;
     the rest train the model, which is saved with the run.
     """
-    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     labels = table(spark, data_dir, "labels").select("doc_id", F.col("quality").cast("double").alias("label"))
-    data = docs.join(labels, "doc_id").where(F.col("label").isNotNull())
+    data = docs.join(labels, "doc_id")
     hold = (F.col("doc_id") % holdout_mod) == holdout_rest
-    train, test = data.where(~hold), data.where(hold)
+    train, test = data.where(~hold & F.col("label").isNotNull()), data.where(hold)
     pipeline = Pipeline(
         stages=[
             RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"\s+", toLowercase=True),

@@ -1,11 +1,9 @@
 """Micro-batch sinks that write through the batch table writer.
 
-Append sink: each micro-batch is written with a dynamic overwrite of the
-folders (time partition x delivery batch key) its rows touch, so a batch that
-is delivered again replaces its own earlier output instead of adding to it,
-and batch ids of different streams never collide (the key includes the
-stream name). Restarting from the checkpoint resumes after the last committed
-micro-batch.
+Append sink: each micro-batch is appended with the table's declared partitioning
+and clustering, without the records that the table already has. So a record that
+is delivered again, in the same micro-batch or after a restart, is written once,
+however deliveries are cut into micro-batches.
 
 Complete sink: a streaming aggregate whose full result replaces the target
 table after every micro-batch. Update mode is refused.
@@ -15,63 +13,39 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.partitioning import PARTITION_COLUMN, with_partition_id
+from ..operators.tables import APPENDED, read_table, save_table, table_exists, write_table
 from ..spec import TableSpec
 
-BATCH_KEY_COLUMN = "batch_key"
 
+def append_new_records(df: DataFrame, path: str, spec: TableSpec, record_key: list[str]) -> None:
+    """Append the records of ``df`` that the table does not have yet, each once.
 
-def batch_key(stream: Column, batch: Column) -> Column:
-    """Delivery batch key: stream name and batch id, never equal across streams."""
-    return F.concat_ws("~", stream, batch.cast("string"))
-
-
-def write_batch_replacing(df: DataFrame, path: str, spec: TableSpec, key: Column, record_key: list[str]) -> None:
-    """Write one micro-batch, replacing any earlier output of the same delivery batches.
-
-    Copies of a record inside the micro-batch (a batch delivered twice in one
-    trigger) are written once.
+    Copies of a record are alike, so they lie in the same partition; only partitions that ``df``
+    touches are searched for them. ``record_key`` columns are never NULL.
     """
-    rows = df.dropDuplicates(record_key) if record_key else df
-    rows = with_partition_id(rows.withColumn(BATCH_KEY_COLUMN, key), spec, write_id="batch")
-    # A NULL time partition keeps its rows in the batch's own folder, so replays replace them too.
-    (
-        rows.hint("rebalance", PARTITION_COLUMN, BATCH_KEY_COLUMN)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION_COLUMN, BATCH_KEY_COLUMN)
-        .parquet(path)
-    )
-
-
-def read_replaced(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a table written by ``write_batch_replacing`` under its declared schema."""
-    full = T.StructType(
-        list(schema.fields)
-        + [T.StructField(PARTITION_COLUMN, T.StringType()), T.StructField(BATCH_KEY_COLUMN, T.StringType())]
-    )
-    return spark.read.schema(full).parquet(path)
+    rows = df.dropDuplicates(record_key)
+    if table_exists(df.sparkSession, path):
+        keys = record_key + ([PARTITION_COLUMN] if spec.is_partitioned else [])
+        stored = read_table(df.sparkSession, path, df.schema, spec).select(*keys)
+        if spec.is_partitioned:
+            rows = with_partition_id(rows, spec, APPENDED)
+            stored = stored.join(rows.select(PARTITION_COLUMN).distinct(), PARTITION_COLUMN, "left_semi")
+        rows = rows.join(stored, keys, "left_anti").select(*df.columns)
+    write_table(rows, path, spec, mode="append")
 
 
 def start_append(
-    source: DataFrame,
-    path: str,
-    spec: TableSpec,
-    checkpoint: str,
-    stream_col: str,
-    batch_col: str,
-    record_key: list[str],
-    name: str | None = None,
+    source: DataFrame, path: str, spec: TableSpec, checkpoint: str, record_key: list[str], name: str | None = None
 ) -> StreamingQuery:
     """Start an append stream into a partitioned table through the batch writer; runs what is available, then stops."""
 
     def each(batch_df: DataFrame, epoch_id: int) -> None:
-        write_batch_replacing(batch_df, path, spec, batch_key(F.col(stream_col), F.col(batch_col)), record_key)
+        append_new_records(batch_df, path, spec, record_key)
 
     w = source.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(each)
     if name:
@@ -85,7 +59,7 @@ def start_complete(aggregated: DataFrame, path: str, checkpoint: str, output_mod
         raise ValueError(f"output mode {output_mode!r} is not supported; the totals table is replaced in complete mode")
 
     def each(batch_df: DataFrame, epoch_id: int) -> None:
-        batch_df.write.mode("overwrite").parquet(path)
+        save_table(batch_df.sparkSession, batch_df, path, TableSpec(name=os.path.basename(path)), mode="overwrite")
 
     return (
         aggregated.writeStream.outputMode("complete")
