@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import sys
 import types
 from collections.abc import Iterator
@@ -23,13 +24,27 @@ END_ID = 1
 BYTES_PER_ID = 4
 #: Words whose ids a Python worker remembers (about 150 bytes each); it starts anew beyond them, which
 #: changes no result.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 400_000
 
 #: A Latin word and the ASCII punctuation after it. The tokenizer always separates the two. "<" may begin
 #: a special token and "'" a contraction, so words with these are left whole.
 _WORD_AND_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;=-@\[-`{-~]+)")
 
 
+#: A single mark between a letter and white space: words are met more often without it.
+_LAST_MARK = re.compile(rb"(?<=[a-z])([,.])(?=\s)")
+_LATIN_WORD = re.compile(r"[a-zß-öø-ÿ]+")
+
+
+def _byte_letters() -> dict[int, str]:
+    """How byte-level tokenizers spell letters beyond ASCII: a character for each UTF-8 byte, which is the one
+    with the byte's number if it is visible, else the next free one from 256."""
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in visible]
+    letter = {b: chr(b) for b in visible} | {b: chr(256 + k) for k, b in enumerate(hidden)}
+    return {c: "".join(letter[b] for b in chr(c).encode()) for c in range(0xDF, 0x100)}
+
+
 def default_tokenizer() -> bytes:
     """The word-level BPE file in the folder that TOKENIZER_DIR names."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), "rb") as file:
@@ -44,22 +59,29 @@ class WordIds(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_buffer(tokenizer)
+        self._model, self._letters = self.tokenizer.model, _byte_letters()
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
         text = word.decode()
-        if parts := _WORD_AND_MARKS.fullmatch(text):
+        if _LATIN_WORD.fullmatch(text):  # normalising and splitting would leave it as it is
+            encoded = [token.id for token in self._model.tokenize(text.translate(self._letters))]
+            ids = struct.pack(f"<{len(encoded)}I", *encoded)
+        elif parts := _WORD_AND_MARKS.fullmatch(text):
             ids = self[parts[1].lower().encode()] + self[parts[2].encode()]
         else:
             encoded = self.tokenizer.encode(text, add_special_tokens=False).ids
-            ids = b"".join(i.to_bytes(BYTES_PER_ID, "little") for i in encoded)
+            ids = struct.pack(f"<{len(encoded)}I", *encoded)
         self[word] = ids
         return ids
 
     def encode(self, text: bytes | None) -> bytes:
         """Ids of a whole text and the end id; a null text is empty."""
-        return b"".join(map(self.__getitem__, (text or b"").split())) + END_ID.to_bytes(BYTES_PER_ID, "little")
+        text = text or b""
+        if b"<|" not in text:  # a special token is told apart by its letters' case
+            text = _LAST_MARK.sub(rb" \1", text.lower())
+        return b"".join(map(self.__getitem__, text.split())) + END_ID.to_bytes(BYTES_PER_ID, "little")
 
 
 def worker_word_ids(tokenizer: bytes) -> WordIds:

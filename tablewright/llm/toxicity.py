@@ -19,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.workspace import ship_by_value, table
+from tablewright.workspace import reread, run_dir, ship_by_value, table
 
-#: More labelled documents than this are thinned out by a hash of their id before words are counted.
+#: Labels used at most (16 bytes each, sent to every executor); more are thinned out by a hash of the id.
 MAX_LABELLED = 500_000
 #: Weighted words and beginnings, the most significant first.
 MAX_WEIGHTS = 50_000
@@ -165,25 +165,22 @@ def calibration(labelled: DataFrame) -> tuple[float, float]:
     return float(fit[0]), float(fit[1])
 
 
-def toxicity(documents: DataFrame, labelled: DataFrame) -> DataFrame:
+def toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id``, ``score`` (probability of a toxic label), ``predicted`` (1 from 0.7) and ``passages``.
 
-    ``labelled`` has ``doc_id``, ``text`` and ``toxic`` (0 or 1); rows with a null label are passed over, and
+    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1) of some documents; null labels are passed over, and
     without labels of both kinds every score is low. Null and empty texts show no evidence. A null ``doc_id``
     stays null, repeated rows get equal scores, an empty table gives no rows, other columns are ignored.
     """
     spark = documents.sparkSession
-    labelled = labelled.where("toxic IS NOT NULL").select("doc_id", "text", "toxic")
-    if (n := labelled.count()) > MAX_LABELLED:
-        labelled = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * MAX_LABELLED / n))
-    weights = word_weights(labelled)
-    if weights:
-        shown = toxic_passages(labelled, weights).select("doc_id", "evidence").join(labelled.select("doc_id", "toxic"), "doc_id")
-        offset, slope = calibration(shown)
-    else:
-        offset, slope = -5.0, 0.0
-    score = 1 / (1 + F.exp(-(offset + slope * F.least("evidence", F.lit(50.0)))))
-    scored = toxic_passages(documents, weights).withColumn("score", score)
+    labels = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").select("doc_id", "toxic")
+    if (n := labels.count()) > MAX_LABELLED:
+        labels = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * MAX_LABELLED / n))
+    labels = F.broadcast(labels)
+    weights = word_weights(documents.join(labels, "doc_id"))
+    scored = reread(spark, toxic_passages(documents, weights), run_dir(spark, "toxicity") + "/evidence")
+    offset, slope = calibration(scored.join(labels, "doc_id")) if weights else (-5.0, 0.0)
+    scored = scored.withColumn("score", 1 / (1 + F.exp(-(offset + slope * F.least("evidence", F.lit(50.0))))))
     return scored.select("doc_id", "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"), "passages")
 
 
@@ -195,5 +192,5 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learnt from the labels of two thirds of the ids."""
     documents = table(spark, data_dir, "documents")
     labels = table(spark, data_dir, "labels").where(~_held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    scored = toxicity(documents, documents.select("doc_id", "text").join(labels, "doc_id"))
+    scored = toxicity(documents, labels)
     return scored.select("doc_id", _held_out(F.col("doc_id")).alias("held_out"), "score", "predicted", "passages")
