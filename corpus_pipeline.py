@@ -25,8 +25,7 @@ def _without(docs: DataFrame, doc_ids: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are not predicted to be toxic, as learnt from the labelled ones."""
-    labels = table(spark, sf_dir, "labels").select("doc_id", "toxic")
-    scored = toxicity(docs, docs.select("doc_id", "text").join(labels, "doc_id"))
+    scored = toxicity(docs, table(spark, sf_dir, "labels"))
     return _without(docs, scored.where("predicted = 1"))
 
 
