@@ -36,7 +36,7 @@ OWN_CLASSES, SHARED_CLASSES = 48, 16
 CLASSES = OWN_CLASSES + SHARED_CLASSES
 #: Hash buckets of each of the three features.
 BUCKETS = 4096
-STEP_TOKENS = 1 << 14
+STEP_TOKENS = 1 << 13
 LEARNING_RATE = 0.3
 ROUNDS = 1
 #: Stands for the end of a text; no word is empty.

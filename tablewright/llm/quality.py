@@ -35,8 +35,9 @@ def text_statistics(documents: DataFrame) -> DataFrame:
 
     Words stand between ASCII white space. ``n_dup_lines`` counts lines with a word that equal an earlier
     line, ``n_repeat_words`` the words that lie in a five-word window found at least twice in the text. Null
-    and blank texts have no words and zero counts. Rows and other columns pass through as they are.
+    and blank texts have no words and zero counts. Rows and other columns pass through as they are; columns with the new names are replaced.
     """
+    documents = documents.drop("words", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)) != "")
     counted = documents.withColumn("words", words_of(F.col("text"))).withColumn("_lines", lines)

@@ -92,6 +92,8 @@ def maximal_segments(scores: list[tuple[int, float]], length: int) -> list[tuple
     for place, score in scores:
         before = total - DRIFT * (place - last - 1)
         total, last = before + score, place
+        if score <= 0:
+            continue
         segment = (place, place + 1, before, total)
         while True:
             k = len(found) - 1
@@ -177,6 +179,7 @@ def toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     if (n := labels.count()) > MAX_LABELLED:
         labels = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * MAX_LABELLED / n))
     labels = F.broadcast(labels)
+    documents = documents.select("doc_id", "text")
     weights = word_weights(documents.join(labels, "doc_id"))
     scored = reread(spark, toxic_passages(documents, weights), run_dir(spark, "toxicity") + "/evidence")
     offset, slope = calibration(scored.join(labels, "doc_id")) if weights else (-5.0, 0.0)
