@@ -198,7 +198,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     ship_by_value(read)
     columns = ["task", "start_in_task", "n_tokens", "doc_ids", "doc_tokens", "planes", "ones_before"]
     read_back = shards.select(columns).mapInArrow(read, "task int, doc_id bigint, start bigint, n_tokens bigint, ids binary")
-    return read_back.join(starts, "task").select("doc_id", (F.col("start") + F.col("task_start")).alias("start"), "n_tokens", "ids")
+    return read_back.join(F.broadcast(starts), "task").select("doc_id", (F.col("start") + F.col("task_start")).alias("start"), "n_tokens", "ids")
 
 
 def token_file_documents(spark: SparkSession, data_dir: str) -> DataFrame:
