@@ -91,7 +91,7 @@ def materialize_query_cache(spark: SparkSession, data_dir: str, expiry_minutes:
     chk = Q.parameter_checks(F.col("named_params"), F.col("positional_params"))
     entries = F.array_sort(
         F.transform(
-            F.coalesce(F.map_entries(F.coalesce("named_params", "positional_params")), F.array().cast("array<struct<key:string,value:string>>")),
+            F.coalesce(F.map_entries(F.when(F.size("named_params") > 0, F.col("named_params")).otherwise(F.col("positional_params"))), F.array().cast("array<struct<key:string,value:string>>")),
             lambda e: F.struct(
                 F.when(F.col("named_params").isNotNull() & (F.size("named_params") > 0), e["key"])
                 .otherwise(F.lpad(F.trim(e["key"]), 10, "0")).alias("k"),

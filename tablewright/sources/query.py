@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..workspace import names_in
+
 # Parameter types that can be bound.
 ACCEPTED_TYPES = (
     "BOOL", "INT64", "FLOAT64", "NUMERIC", "BIGNUMERIC", "STRING", "BYTES", "DATE", "DATETIME", "JSON", "TIME",
@@ -152,8 +154,8 @@ def materialize_query(
     key = cache_key(sql_text, [v.partition(":")[2].strip() for v in vals], [v.partition(":")[0].strip().upper() for v in vals], names)
     folder = os.path.join(cache_dir, key)
     now_us = int(now.replace(tzinfo=now.tzinfo or dt.timezone.utc).timestamp() * 1_000_000)
-    if expiry_minutes > 0 and os.path.isdir(folder):
-        fresh = [int(x) for x in os.listdir(folder) if x.isdigit() and 0 <= now_us - int(x) < expiry_minutes * 60_000_000]
+    if expiry_minutes > 0:
+        fresh = [int(x) for x in names_in(spark, folder) if x.isdigit() and 0 <= now_us - int(x) < expiry_minutes * 60_000_000]
         if fresh:
             return spark.read.parquet(os.path.join(folder, str(max(fresh)))), True
     result = run_query(spark, sql_text, named=named, positional=positional)

@@ -72,6 +72,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """Names in a folder, on whatever file system it lies; none if it does not exist."""
+    fs, p = _fs_path(spark, folder)
+    return [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
+
 
 def ship_by_value(fn) -> None:
     """Let Python workers run ``fn`` without this package installed: what it uses of the package is

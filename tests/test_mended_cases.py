@@ -1,5 +1,6 @@
 """Cases in which rows were once lost or a value was wrong."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -10,6 +11,7 @@ from tablewright.functions.ordering import with_position
 from tablewright.operators.convert import datetime_value, json_valid, time_micros, time_valid
 from tablewright.operators.tables import overwrite_partition, read_table, save_table, write_table
 from tablewright.plans import aggregates
+from tablewright.sources.query import materialize_query
 from tablewright.spec import TableSpec
 from tablewright.streaming import sink
 
@@ -85,3 +87,12 @@ def test_correlation_without_variance_is_null(spark, tmp_path):
     lines.write.parquet(str(tmp_path / "lineitem.parquet"))
     found = {r.l_linestatus: r["corr"] for r in aggregates.agg_bivariate(spark, str(tmp_path)).collect()}
     assert found["O"] is None and found["F"] == pytest.approx(1.0)
+
+
+def test_stored_result_is_reread_until_it_expires(spark, tmp_path):
+    start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    folder = f"file:{tmp_path}"  # a full path, as on a cluster
+    found = [materialize_query(spark, folder, "SELECT rand() AS x", start + dt.timedelta(minutes=m)) for m in (0, 14, 16)]
+    values = [frame.first().x for frame, _ in found]
+    assert [reused for _, reused in found] == [False, True, False]
+    assert values[0] == values[1] != values[2]
