@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewright.llm.tokens import BYTES_PER_ID, encode_documents, worker_word_ids, default_tokenizer
+from tablewright.llm.tokens import BYTES_PER_ID, default_tokenizer, worker_word_ids
 from tablewright.workspace import run_dir, ship_by_value, table
 
 #: A shard is closed by the document with which it reaches so many tokens.
