@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from ..functions.temporal import utc_date, utc_instant
 from ..operators import loads as L
-from ..operators.partitioning import PARTITION_COLUMN, id_bounds, prune_to_ids
+from ..operators.partitioning import PARTITION_COLUMN
 from ..operators.schema import field_verdicts, table_fields
 from ..spec import TableSpec, load_specs
 from ..workspace import reread, run_dir, table
@@ -370,6 +370,14 @@ def replay_loads(spark: SparkSession, inputs: LoadInputs, path: str) -> tuple[Da
     return outcomes, tables
 
 
+def surviving_rows(spark: SparkSession, inputs: LoadInputs, path: str, landed: DataFrame | None = None) -> DataFrame:
+    """Rows that the loads leave in their tables, as ``replay_loads`` would store them, without writing a table.
+    ``landed`` may narrow the rows looked for; which loads succeed still follows from all rows."""
+    plan, stats, outcomes = replay_outcomes(spark, inputs, path)
+    rows = inputs.landed if landed is None else landed
+    return L.final_rows(rows, plan, outcomes, L.covers(outcomes, stats), inputs.specs())
+
+
 def _order_output(tables: DataFrame, landed: DataFrame) -> DataFrame:
     types = dict(landed.dtypes)
     return tables.select(
@@ -507,8 +515,7 @@ def read_as_of(
 ) -> DataFrame:
     """A table as it stood at a past UTC instant: the replay of only the loads run by then."""
     i = LoadInputs.read(spark, data_dir).only_tables([table_name]).until(instant)
-    _, tables = replay_loads(spark, i, run_dir(spark, "read-as-of"))
-    return _order_output(tables.where(F.col("table_name") == table_name), i.landed).drop("table_name")
+    return _order_output(surviving_rows(spark, i, run_dir(spark, "read-as-of")), i.landed).drop("table_name")
 
 
 def store_key(col) -> F.Column:
@@ -519,8 +526,7 @@ def store_key(col) -> F.Column:
 def daily_store_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue, orders and refunds per store in the final day-partitioned order table."""
     i = LoadInputs.read(spark, data_dir).only_tables(["shop.orders_by_day"])
-    _, tables = replay_loads(spark, i, run_dir(spark, "daily-store-revenue"))
-    by_day = tables.where(F.col("table_name") == "shop.orders_by_day")
+    by_day = surviving_rows(spark, i, run_dir(spark, "daily-store-revenue"))
     return by_day.groupBy(utc_date("order_ts").alias("day"), store_key(F.col("store_code")).alias("store")).agg(
         F.count(F.lit(1)).alias("n_orders"),
         F.sum(F.col("amount").cast("decimal(18,2)")).cast("decimal(38,2)").alias("revenue"),
@@ -605,14 +611,12 @@ def hourly_store_revenue(
 ) -> DataFrame:
     """Hourly orders and revenue per store for one UTC day of the replayed hour-partitioned order table.
 
-    Only that day's hour partitions are read back (a partition filter on the
-    stored hour ids).
+    Only orders of that day are looked for, a filter that reaches the scan of the delivered rows.
     """
     i = LoadInputs.read(spark, data_dir).only_tables([table_name])
-    _, tables = replay_loads(spark, i, run_dir(spark, "hourly-store-revenue"))
-    first, last = id_bounds(f"{day} 00:00:00", f"{day} 23:59:59.999999", "HOUR")
-    rows = tables.where((F.col("table_name") == table_name) & prune_to_ids(first, last))
-    return rows.groupBy(F.col(PARTITION_COLUMN).alias("hour_id"), store_key(F.col("store_code")).alias("store")).agg(
+    of_day = F.col("order_ts").between(utc_instant(f"{day} 00:00:00"), utc_instant(f"{day} 23:59:59.999999"))
+    rows = surviving_rows(spark, i, run_dir(spark, "hourly-store-revenue"), i.landed.where(of_day)).where("pid IS NOT NULL")
+    return rows.groupBy(F.col("pid").alias("hour_id"), store_key(F.col("store_code")).alias("store")).agg(
         F.count(F.lit(1)).alias("n_orders"),
         F.sum(F.col("amount").cast("decimal(18,2)")).cast("decimal(38,2)").alias("revenue"),
     )

@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 
 import pytest
 
@@ -91,7 +92,8 @@ def test_hourly_store_revenue_matches_replay(spark, sf01):
     assert got == want
     df = loads.hourly_store_revenue(spark, sf01)
     plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
-    assert "PartitionFilters" in plan and "2024031500" in plan
+    # The day's limits reach the scan of the delivered rows.
+    assert re.search(r"PushedFilters: \[[^\n]*GreaterThanOrEqual\(order_ts,2024-03-15[^\n]*LessThanOrEqual\(order_ts,2024-03-15", plan)
 
 
 @pytest.mark.parametrize("which", ["sf001", "sf01", "odd"])
