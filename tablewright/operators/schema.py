@@ -43,7 +43,10 @@ SPARK_TO_WAREHOUSE = {
 # Largest decimal that is still NUMERIC: integer digits and scale.
 NUMERIC_MAX_INTEGER_DIGITS = 29
 NUMERIC_MAX_SCALE = 9
-DEFAULT_NUMERIC = (38, 9)
+#: Precision and scale of decimals that declare none.
+DECIMAL_LIMITS = {"NUMERIC": (38, 9), "BIGNUMERIC": (76, 38)}
+#: Types (given, wanted) that a field of another type takes in.
+ACCEPTED_TYPES = (("NUMERIC", "BIGNUMERIC"), ("STRING", "TIME"), ("STRING", "DATETIME"))
 
 VERDICT_ORDER = ("no_table", "not_in_table", "missing_required", "omitted", "type", "mode", "precision", "ok")
 WRITABLE_VERDICTS = ("ok", "omitted")
@@ -68,6 +71,21 @@ def type_info(spark_type: Column) -> dict[str, Column]:
     return {"wh_type": wh, "repeated": repeated, "precision": p, "scale": s}
 
 
+def accepts(given: Column, wanted: Column) -> Column:
+    """Whether a field of warehouse type ``wanted`` takes in values of type ``given``."""
+    fits = given == wanted
+    for source, target in ACCEPTED_TYPES:
+        fits = fits | ((given == source) & (wanted == target))
+    return fits
+
+
+def decimal_limit(field_type: Column, declared: Column, part: int) -> Column:
+    """Declared precision (``part`` 0) or scale (1), or what the type has without one; NULL for other types."""
+    for name, limits in DECIMAL_LIMITS.items():
+        declared = F.when(declared.isNull() & (field_type == name), limits[part]).otherwise(declared)
+    return declared
+
+
 def declared_fields(incoming_fields: DataFrame) -> DataFrame:
     """One row per (load, ordinal) of the declared frame fields, with their warehouse types."""
     f = incoming_fields.dropDuplicates(["load_id", "ordinal"])
@@ -123,11 +141,9 @@ def field_verdicts(incoming_fields: DataFrame, load_batches: DataFrame, column_s
     in_table = F.col("t_type").isNotNull()
     t_is_decimal = F.col("t_type").isin("NUMERIC", "BIGNUMERIC")
     in_is_decimal = F.col("in_type").isin("NUMERIC", "BIGNUMERIC")
-    type_ok = (F.col("in_type") == F.col("t_type")) | (
-        (F.col("in_type") == "NUMERIC") & (F.col("t_type") == "BIGNUMERIC")
-    )
-    t_prec = F.coalesce(F.col("t_precision"), F.lit(DEFAULT_NUMERIC[0]))
-    t_scale = F.coalesce(F.col("t_scale"), F.lit(DEFAULT_NUMERIC[1]))
+    type_ok = accepts(F.col("in_type"), F.col("t_type"))
+    t_prec = decimal_limit(F.col("t_type"), F.col("t_precision"), 0)
+    t_scale = decimal_limit(F.col("t_type"), F.col("t_scale"), 1)
     prec_over = t_is_decimal & in_is_decimal & (
         (F.col("in_precision") > t_prec) | (F.col("in_scale") > t_scale)
     )

@@ -112,10 +112,12 @@ v AS (SELECT load_id, field_name, CASE
         WHEN it IS NOT NULL AND field_type IS NULL THEN 'not_in_table'
         WHEN it IS NULL AND mode = 'REQUIRED' THEN 'missing_required'
         WHEN it IS NULL THEN 'omitted'
-        WHEN NOT (it = field_type OR (it = 'NUMERIC' AND field_type = 'BIGNUMERIC')) THEN 'type'
+        WHEN NOT (it = field_type OR (it = 'NUMERIC' AND field_type = 'BIGNUMERIC')
+                  OR (it = 'STRING' AND field_type IN ('TIME', 'DATETIME'))) THEN 'type'
         WHEN rep <> (mode = 'REPEATED') THEN 'mode'
         WHEN field_type IN ('NUMERIC', 'BIGNUMERIC') AND it IN ('NUMERIC', 'BIGNUMERIC')
-             AND (p > coalesce(precision, 38) OR s > coalesce(scale, 9)) THEN 'precision'
+             AND (p > coalesce(precision, CASE field_type WHEN 'NUMERIC' THEN 38 ELSE 76 END)
+                  OR s > coalesce(scale, CASE field_type WHEN 'NUMERIC' THEN 9 ELSE 38 END)) THEN 'precision'
         ELSE 'ok' END AS verdict FROM j)
 SELECT load_id, field_name, verdict, bool_and(verdict IN ('ok', 'omitted')) OVER (PARTITION BY load_id) AS load_writable FROM v
 """

@@ -5,19 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..operators.schema import accepts, decimal_limit
 from ..workspace import table
 
-#: Types that a field of another type takes in.
-ACCEPTED_TYPES = (("NUMERIC", "BIGNUMERIC"), ("STRING", "TIME"), ("STRING", "DATETIME"))
-#: Precision and scale of decimals that declare none.
-DECIMAL_LIMITS = {"NUMERIC": (38, 9), "BIGNUMERIC": (76, 38)}
 
-
-def _limit(side: str, name: str) -> F.Column:
-    value = F.col(f"{side}.{name}")
-    for field_type, limits in DECIMAL_LIMITS.items():
-        value = F.when(value.isNull() & (F.col(f"{side}.field_type") == field_type), limits[name == "scale"]).otherwise(value)
-    return value
+def _grows(part: int, name: str) -> F.Column:
+    given, wanted = (decimal_limit(F.col(f"{side}.field_type"), F.col(f"{side}.{name}"), part) for side in "st")
+    return given > wanted
 
 
 def check_table_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,18 +28,15 @@ def check_table_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     wanted = pairs.join(fields, F.col("target_table") == F.col("table_name")).select(*key, "paths", F.col("field").alias("t"))
     around = F.regexp_extract("field_path", r"^(.*)\.[^.]*$", 1)
     required = (F.col("t.mode") == "REQUIRED") & ((around == "") | F.array_contains("paths", around))
-    same_type = F.col("s.field_type") == F.col("t.field_type")
-    for source, target in ACCEPTED_TYPES:
-        same_type = same_type | ((F.col("s.field_type") == source) & (F.col("t.field_type") == target))
     one_length = F.col("s.max_length").isNull() != F.col("t.max_length").isNull()
     verdict = (
         F.when(F.col("t").isNull(), "not_in_target")
         .when(F.col("s").isNull() & required, "missing_required")
         .when(F.col("s").isNull(), "omitted")
-        .when(~same_type, "type")
+        .when(~accepts(F.col("s.field_type"), F.col("t.field_type")), "type")
         .when((F.col("s.mode") == "REPEATED") != (F.col("t.mode") == "REPEATED"), "mode")
         .when(one_length | (F.col("s.max_length") > F.col("t.max_length")), "length")
-        .when((_limit("s", "precision") > _limit("t", "precision")) | (_limit("s", "scale") > _limit("t", "scale")), "precision")
+        .when(_grows(0, "precision") | _grows(1, "scale"), "precision")
         .otherwise("ok")
     )
     judged = given.join(wanted, key, "full").select(*key, verdict.alias("verdict"))

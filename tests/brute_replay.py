@@ -56,9 +56,10 @@ def verdicts(d):
             else:
                 t, rep, p, s = wh_type(decl.loc[n, "spark_type"])
                 tt = tf.loc[n]
-                tp = 38 if pd.isna(tt.precision) else tt.precision
-                tsc = 9 if pd.isna(tt.scale) else tt.scale
-                if not (t == tt.field_type or (t == "NUMERIC" and tt.field_type == "BIGNUMERIC")):
+                wide = tt.field_type == "BIGNUMERIC"
+                tp = (76 if wide else 38) if pd.isna(tt.precision) else tt.precision
+                tsc = (38 if wide else 9) if pd.isna(tt.scale) else tt.scale
+                if not (t == tt.field_type or (t == "NUMERIC" and wide) or (t == "STRING" and tt.field_type in ("TIME", "DATETIME"))):
                     v = "type"
                 elif rep != (tt["mode"] == "REPEATED"):
                     v = "mode"

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tablewright.operators.schema import field_verdicts
 from tablewright.plans import history, loads, sessions, table_copies
 from tablewright.sources.names import parse_table_name
 from tablewright.workspace import remove_own
@@ -67,3 +68,14 @@ def test_daily_changes_of_a_table_named_with_its_project(spark, sf001):
 def test_table_names_with_a_project(name):
     parts = parse_table_name(name)
     assert (parts.project, parts.dataset, parts.table) == ("lab", "shop", "orders")
+
+
+def test_text_goes_into_time_fields_and_wide_decimals_into_wide_fields(spark):
+    rows = [("at", "TIME", "string"), ("local", "DATETIME", "string"), ("day", "DATE", "string"), ("wide", "BIGNUMERIC", "decimal(38,20)"), ("narrow", "NUMERIC", "decimal(38,9)")]
+    specs = [("t", k, name, kind, "NULLABLE", None, None, None) for k, (name, kind, _) in enumerate(rows)]
+    specs = spark.createDataFrame(specs, "table_name string, ordinal int, field_path string, field_type string, mode string, precision int, scale int, description string")
+    declared = [(1, k, name, given, True, None, None) for k, (name, _, given) in enumerate(rows)]
+    declared = spark.createDataFrame(declared, "load_id bigint, ordinal int, field_name string, spark_type string, nullable boolean, comment string, description string")
+    verdicts = field_verdicts(declared, spark.createDataFrame([(1, "t")], "load_id bigint, table_name string"), specs)
+    found = {row.field_name: row.verdict for row in verdicts.collect()}
+    assert found == {"at": "ok", "local": "ok", "day": "type", "wide": "ok", "narrow": "ok"}
