@@ -29,7 +29,10 @@ MAX_WEIGHTS = 50_000
 BEGINNINGS = (6, 5, 4)
 #: Documents' worth of prior belief that a word is as frequent in toxic documents as in clean ones.
 PRIOR_DOCUMENTS = 10
-MIN_LOG_ODDS, MIN_DEVIATIONS, MIN_TOXIC_DOCUMENTS = 3.0, 2.0, 4
+#: The prior adds at least so much to a word's documents of either label. Its share of ``PRIOR_DOCUMENTS`` alone
+#: would shrink with the number of labels, and with it what is known of words that no clean document has.
+MIN_PRIOR = 0.5
+MIN_LOG_ODDS, MIN_TOXIC_DOCUMENTS = 3.0, 4
 #: What each word without a weight costs a segment.
 DRIFT = 0.1
 #: Segments of any positive score that chance gives a word of clean text (the K of extreme-value statistics).
@@ -70,7 +73,7 @@ def word_weights(labelled: DataFrame) -> dict[str, float]:
         return {}
     counts = labelled.select("text", F.col("toxic").cast("int")).mapInArrow(count, "unit string, toxic bigint, clean bigint")
     counts = counts.groupBy("unit").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where(F.col("toxic") >= MIN_TOXIC_DOCUMENTS)
-    prior = PRIOR_DOCUMENTS * (F.col("toxic") + F.col("clean")) / (n_toxic + n_clean)
+    prior = F.greatest(PRIOR_DOCUMENTS * (F.col("toxic") + F.col("clean")) / (n_toxic + n_clean), F.lit(MIN_PRIOR))
 
     def log_odds(found: Column, documents: int) -> Column:
         return F.log((found + prior) / (documents + PRIOR_DOCUMENTS - found - prior + 1))
@@ -78,7 +81,7 @@ def word_weights(labelled: DataFrame) -> dict[str, float]:
     weight = log_odds(F.col("toxic"), n_toxic) - log_odds(F.col("clean"), n_clean)
     deviation = F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("clean") + prior))
     rows = counts.select("unit", weight.alias("weight"), (weight / deviation).alias("z"))
-    best = rows.where((F.col("weight") >= MIN_LOG_ODDS) & (F.col("z") >= MIN_DEVIATIONS)).orderBy(F.desc("z"), "unit").limit(MAX_WEIGHTS)
+    best = rows.where(F.col("weight") >= MIN_LOG_ODDS).orderBy(F.desc("z"), "unit").limit(MAX_WEIGHTS)
     return {row.unit: row.weight for row in best.collect()}
 
 

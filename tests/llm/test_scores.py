@@ -78,6 +78,14 @@ def test_toxic_words_and_forms_are_learnt(spark, odd_documents):
     assert len(odd) == 10 and all(r.predicted == 0 for r in odd)
 
 
+def test_rare_toxic_words_keep_their_weight_with_more_labels(spark):
+    def weight(labels):
+        rows = [("plain grubble" if k < 5 else "plain", int(k % 10 == 0 or k < 5)) for k in range(labels)]
+        return toxicity.word_weights(spark.createDataFrame(rows, "text string, toxic int"))["grubble"]
+
+    assert math.isclose(weight(500), weight(5000), rel_tol=0.05)
+
+
 def test_known_secrets_and_random_runs(spark, odd_documents):
     text = "é token: Abc12345 and PASSWORD = 'x' AKIAABCDEFGHIJKL " + "0f" * 16 + " key Zx8Kq2Vn7Lp4Rt9Wm3Ys6Bd1Hf5 some-long-page-title-from-2024"
     found = secrets.secret_spans(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
