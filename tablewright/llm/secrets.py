@@ -2,7 +2,8 @@
 
 A long run of letters and digits is read in the encoding that its characters suggest. Three tests ask whether
 its symbols are evenly spread, whether high and low ones alternate as they would by chance, and whether
-neighbours are unrelated. Words, numbers and paths fail them. All runs of the corpus are judged together: a
+neighbours are unrelated. Words, numbers and paths fail them. A key may stand behind a path or a title, so the
+parts of a run between slashes, hyphens and the like are tested too. All runs of the corpus are judged together: a
 false-discovery rate per length class decides which runs are proven not to be random, because short runs
 give the tests less to go by. What is left is reported.
 """
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.workspace import reread, run_dir, ship_by_value, table
@@ -26,8 +27,10 @@ ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\
 #: of any length and a check of their length would.
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
-#: Runs that may be secrets of an unknown form, and the encodings they are read in, narrowest first.
-RUN = re.compile(r"[A-Za-z0-9+/_-]{24,}={0,2}")
+#: Runs that may be secrets of an unknown form, then their parts, each kind inside the one before it. The tests
+#: can't tell shorter runs from words with numbers.
+RUNS = tuple(re.compile(rf"[A-Za-z0-9{signs}]{{24,}}={{0,2}}") for signs in ("+/_-", "+_-", "+", ""))
+#: The encodings they are read in, narrowest first.
 ENCODINGS = (
     "0123456789abcdef",
     "0123456789ABCDEF",
@@ -84,31 +87,44 @@ def known_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
+def possible_runs(text: str, known: list[tuple[int, int, int]]) -> Iterator[dict]:
+    """Runs outside the ``known`` spans that fit an encoding, and such parts of runs, with length class and p-value
+    step; ``around`` has those of the longer runs that hold the part."""
+    for whole in RUNS[0].finditer(text):
+        near = [(start, end) for start, _, end in known if start < whole.end() and whole.start() < end]
+        spans = {whole.span()} | {m.span() for part in RUNS[1:] for m in part.finditer(text, *whole.span())}
+        around: list[dict] = []
+        for start, end in sorted(spans, key=lambda s: (s[0], -s[1])):
+            while around and around[-1]["end"] <= start:
+                around.pop()
+            if any(a < end and start < b for a, b in near) or (p := randomness(text[start:end])) is None:
+                continue
+            step = min(P_STEPS, int(-10 * math.log10(max(p, 1e-100))))
+            run = {"start": start, "kind": 3, "end": end, "size": (end - start).bit_length(), "step": step}
+            yield run | {"around": [{"size": r["size"], "step": r["step"]} for r in around]}
+            around.append(run)
+
+
 def _scan(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``known`` spans and possible ``runs`` with their length class and p-value step."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         span = pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())])
-        run_type = pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32()), ("size", pa.int32()), ("step", pa.int32())])
+        judged = [("size", pa.int32()), ("step", pa.int32())]
+        run_type = pa.struct([*span, *judged, ("around", pa.list_(pa.struct(judged)))])
         for batch in batches:
             known, runs = [], []
             for text in batch.column(1):
                 text = text.as_py() or ""
                 spans = known_spans(text)
                 known.append([dict(zip(("start", "kind", "end"), s, strict=True)) for s in spans])
-                found = []
-                for m in RUN.finditer(text):
-                    inside = any(start < m.end() and m.start() < end for start, _, end in spans)
-                    if not inside and (p := randomness(m[0])) is not None:
-                        step = min(P_STEPS, int(-10 * math.log10(max(p, 1e-100))))
-                        found.append({"start": m.start(), "kind": 3, "end": m.end(), "size": (m.end() - m.start()).bit_length(), "step": step})
-                runs.append(found)
+                runs.append(list(possible_runs(text, spans)))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(known, pa.list_(span)), pa.array(runs, pa.list_(run_type))], ["doc_id", "known", "runs"])
 
     ship_by_value(scan)
     span = "start int, kind int, end int"
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        scan, f"doc_id bigint, known array<struct<{span}>>, runs array<struct<{span}, size int, step int>>"
+        scan, f"doc_id bigint, known array<struct<{span}>>, runs array<struct<{span}, size int, step int, around array<struct<size int, step int>>>>"
     )
 
 
@@ -137,7 +153,12 @@ def secret_spans(documents: DataFrame) -> DataFrame:
     for size, step, n in counted:
         by_size.setdefault(size, {})[step] = n
     limits = F.create_map(*[F.lit(x) for size, counts in sorted(by_size.items()) for x in (size, ruled_out_from(counts))]) if by_size else None
-    random = F.filter("runs", lambda run: run["step"] < limits[run["size"]]) if by_size else F.col("runs")
+
+    def looks_random(run: Column) -> Column:
+        return run["step"] < limits[run["size"]]
+
+    # Of a run and its parts, the longest that looks random is reported.
+    random = F.filter("runs", lambda run: looks_random(run) & ~F.exists(run["around"], looks_random)) if by_size else F.col("runs")
     plain = F.transform(random, lambda run: F.struct(run["start"].alias("start"), run["kind"].alias("kind"), run["end"].alias("end")))
     return scanned.select("doc_id", "known", F.sort_array(F.concat("known", plain)).alias("spans"))
 

@@ -96,6 +96,15 @@ def test_known_secrets_and_random_runs(spark, odd_documents):
     assert secrets.secret_spans(odd_documents.limit(0)).count() == 0
 
 
+def test_random_keys_behind_paths_and_titles(spark):
+    # The keys are made up for the test.
+    key, other = "Zx8Kq2Vn7Lp4Rt9Wm3Ys6Bd1Hf5", "q7-Rz2Lx9_Vb4Tn8Wc1Kd6Mh3Pf5Yg"
+    texts = [f"https://example.org/my-app/{key}", f"see /our_files+more/{other}/list", f"/my-app/{'0f' * 16}/{key}", "/some-long/page-title/from-the-year/2024/by_someone"]
+    rows = secrets.secret_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    found = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.spans] for r in rows}
+    assert found == {0: [key], 1: [other], 2: ["0f" * 16, key], 3: []}
+
+
 def test_language_model_beats_counts_on_held_out_texts(spark, odd_documents):
     pick = random.Random(6)
     tongues = [[f"{a}{b}" for b in "aeiou"] for a in "klmn"]
