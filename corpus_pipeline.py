@@ -15,6 +15,7 @@ from tablewright.llm.decontamination import contained_items
 from tablewright.llm.line_dedup import drop_repeated_lines
 from tablewright.llm.near_duplicates import near_duplicates
 from tablewright.llm.packing import pack_documents
+from tablewright.llm.passages import drop_shared_passages
 from tablewright.llm.toxicity import toxicity
 from tablewright.workspace import reread, run_dir, table
 
@@ -38,8 +39,12 @@ def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
-    return _without(docs, near_duplicates(docs).where("NOT kept"))
+    """One document of each group of near copies, without passages that another of these documents has. Cut
+    earlier, near copies would be left as scraps that resemble nothing."""
+    single = reread(spark, _without(docs, near_duplicates(docs).where("NOT kept")), run_dir(spark, "near-duplicates") + "/single")
+    left = drop_shared_passages(single.withColumn("had_text", F.expr("btrim(text) != ''")))
+    left = left.where("btrim(text) != '' OR had_text IS NOT TRUE")
+    return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from tablewright.llm import near_duplicates as near
 from tablewright.llm.decontamination import contained_items
 from tablewright.llm.line_dedup import drop_repeated_lines
+from tablewright.llm.passages import drop_shared_passages
 
 
 def _copies(seed=5):
@@ -77,6 +78,16 @@ def test_first_place_keeps_a_passage(spark):
     assert {r.doc_id: r.text for r in found} == {1: f"a\n{passage}\nb", 2: "a", 3: "a"}
 
 
+def test_shared_passages_go_from_paragraphs_and_across_lines(spark, odd_documents):
+    words = [f"w{k}" for k in range(59)]
+    passage, broken = " ".join(words), "\n".join(" ".join(words[k : k + 12]).upper() for k in range(0, 59, 12))
+    texts = [f"é one {passage} two", f"three\n{broken}\nfour", f"five {passage}", " ".join(words[:49]), f"{passage} six\n seven"]
+    found = drop_shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == {0: texts[0], 1: "three\nfour", 2: "five", 3: texts[3], 4: "six\n seven"}
+    odd = drop_shared_passages(odd_documents)
+    assert sorted(map(str, odd.collect())) == sorted(map(str, odd_documents.collect()))
+
+
 def test_lines_of_odd_rows(odd_documents):
     found = drop_repeated_lines(odd_documents, min_documents=3)
     assert found.count() == 10 and drop_repeated_lines(odd_documents.limit(0)).count() == 0
