@@ -31,8 +31,9 @@ ABSORBED = 50
 #: Words, and candidates, that are sent to the tasks in one pass.
 WORDS_A_PASS = 1 << 22
 PHRASES_A_PASS = 1 << 20
-#: A task looks at about so many words at once.
-PIECE_WORDS = 1 << 20
+#: A task looks at about so many words at once. They are stored in shorter rows, since Spark hands over rows by number.
+PIECE_WORDS = 1 << 19
+ROW_WORDS = 1 << 11
 
 BREAK = "\n"
 
@@ -49,18 +50,18 @@ def _unnumbered(lang: Column, word: Column) -> Column:
     return F.xxhash64(lang, word).bitwiseOR(F.lit(-(1 << 63)))
 
 
-def _pieces(codes: np.ndarray) -> Iterator[np.ndarray]:
-    """Parts of about PIECE_WORDS that end at a break."""
+def _pieces(codes: np.ndarray, words: int) -> Iterator[np.ndarray]:
+    """Parts of about so many words that end at a break."""
     ends = np.flatnonzero(codes == 0) + 1
     start = 0
     while start < len(codes):
-        end = int(ends[np.searchsorted(ends, min(start + PIECE_WORDS, len(codes)))])
+        end = int(ends[np.searchsorted(ends, min(start + words, len(codes)))])
         yield codes[start:end]
         start = end
 
 
 def word_codes(documents: DataFrame, vocabulary: DataFrame, path: str) -> DataFrame:
-    """``codes``: all texts as rows of 64-bit word numbers, in pieces that end with a break. Words that are not in
+    """``codes``: all texts as rows of 32-bit word numbers, in pieces that end with a break. Words that are not in
     the ``vocabulary`` are breaks too."""
     word = F.transform("words", lambda w: F.when(w.isin("", BREAK), F.lit(0).cast("long")).otherwise(_unnumbered(F.col("lang"), w)))
     codes = _spoken(documents).select(word.alias("codes"))
@@ -72,10 +73,12 @@ def word_codes(documents: DataFrame, vocabulary: DataFrame, path: str) -> DataFr
             for batch in batches:
                 column = batch.column(0)
                 whole = column.flatten().to_numpy() if pa.types.is_list(column.type) else np.frombuffer(b"".join(column.to_pylist()), np.int64)
-                for piece in _pieces(whole):
+                for piece in _pieces(whole, PIECE_WORDS):
                     place = np.minimum(np.searchsorted(hashes, piece), len(hashes) - 1)
                     piece = np.where(hashes[place] == piece, numbers[place], np.maximum(piece, 0) if last else piece)
-                    yield pa.RecordBatch.from_pydict({"codes": pa.array([piece.tobytes()], pa.binary())})
+                    piece = piece.astype(np.int32) if last else piece
+                    rows = [row.tobytes() for row in _pieces(piece, ROW_WORDS)]
+                    yield pa.RecordBatch.from_pydict({"codes": pa.array(rows, pa.binary())})
 
         return number
 
@@ -94,8 +97,8 @@ def _sums(codes: DataFrame, count: Callable[[np.ndarray], tuple[np.ndarray, np.n
 
     def count_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in batch.column(0):
-                phrases, found = count(np.frombuffer(piece.as_py(), np.int64))
+            for piece in _pieces(np.frombuffer(b"".join(batch.column(0).to_pylist()), np.int32), PIECE_WORDS):
+                phrases, found = count(piece.astype(np.int64))
                 columns = [pa.array(column) for column in (*phrases.T, found)]
                 yield from pa.table(columns, [*names, "n"]).to_batches(100_000)
 

@@ -45,6 +45,7 @@ def test_several_passes_and_longer_phrases(spark, monkeypatch):
     monkeypatch.setattr(module, "WORDS_A_PASS", 9)
     monkeypatch.setattr(module, "PHRASES_A_PASS", 20)
     monkeypatch.setattr(module, "PIECE_WORDS", 50)
+    monkeypatch.setattr(module, "ROW_WORDS", 20)
     draw = random.Random(2)  # the texts are made up
     rows = [(draw.choice(["a", "b", None]), "".join(draw.choice("XxyZzé") + draw.choice("    \t .\n") for _ in range(60))) for _ in range(40)]
     documents = spark.createDataFrame(rows, "lang string, text string").selectExpr("*", "1 AS number", "'w' AS words")
