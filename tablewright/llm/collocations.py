@@ -34,6 +34,8 @@ PHRASES_A_PASS = 1 << 20
 #: A task looks at about so many words at once. They are stored in shorter rows, since Spark hands over rows by number.
 PIECE_WORDS = 1 << 19
 ROW_WORDS = 1 << 11
+#: Each task that counts candidates sends a number for nearly all of them, so it reads so many partitions.
+PARTITIONS_A_COUNT = 4
 
 BREAK = "\n"
 
@@ -164,8 +166,9 @@ def phrase_counts(codes: DataFrame, path: str, min_count: int = MIN_COUNT, max_w
         finds = [_longer(trie, words + 1, len(tries) == 1) for trie in tries]
         if not finds:
             break
+    fewer = codes.coalesce(-(-codes.rdd.getNumPartitions() // PARTITIONS_A_COUNT))
     for k, trie in enumerate(_tries(stored.parquet(f"{path}/candidates"), max_words)):
-        _sums(codes, _occurrences(trie), max_words).write.parquet(f"{path}/counts/pass={k}")
+        _sums(fewer, _occurrences(trie), max_words).write.parquet(f"{path}/counts/pass={k}")
     return stored.parquet(f"{path}/counts" if exists(spark, f"{path}/counts") else f"{path}/candidates")
 
 
