@@ -91,12 +91,19 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, spec: Table
 def overwrite_partition(df: DataFrame, path: str, spec: TableSpec, partition_id: str) -> None:
     """Replace one named partition with ``df``. A row that belongs elsewhere fails the write, and the table
     stays as it was. Without rows the partition stays too."""
+    overwrite_partitions(df, path, spec, [partition_id])
+
+
+def overwrite_partitions(df: DataFrame, path: str, spec: TableSpec, partition_ids: list[str]) -> None:
+    """Replace several named partitions in one write, each with its own rows of ``df``."""
     if not spec.is_partitioned or spec.is_ingestion_time:
         raise ValueError(f"{spec.name}: only a table partitioned by one of its columns has partitions to overwrite by name")
     own = partition_value(df, spec)
-    stray = F.raise_error(F.concat(F.lit(f"row outside partition {partition_id}: "), F.coalesce(own, F.lit("NULL"))))
+    named = ", ".join(sorted(partition_ids)[:5])
+    stray = F.raise_error(F.concat(F.lit(f"row outside partition {named}: "), F.coalesce(own, F.lit("NULL"))))
     column = spec.partition_field
-    checked = F.when(own.eqNullSafe(F.lit(partition_id)), F.col(column)).otherwise(stray.cast(df.schema[column].dataType))
+    is_named = F.coalesce(own.isin(partition_ids), F.lit(False))
+    checked = F.when(is_named, F.col(column)).otherwise(stray.cast(df.schema[column].dataType))
     write_table(df.withColumn(column, checked), path, spec, mode="overwrite", dynamic=True)
 
 

@@ -78,6 +78,28 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Let a small file appear whole or not at all. One that exists is never replaced."""
+    fs, target = _fs_path(spark, path)
+    _, draft = _fs_path(spark, f"{os.path.dirname(path)}/.{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
+    out.write(bytearray(text, "utf-8"))
+    out.close()
+    if fs.exists(target) or not fs.rename(draft, target):
+        fs.delete(draft, False)
+        raise FileExistsError(path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small file that ``publish_text`` made."""
+    fs, p = _fs_path(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def ship_by_value(fn) -> None:
     """Let Python workers run ``fn`` without this package installed: what it uses of the package is
     serialised with the function instead of imported by name."""
