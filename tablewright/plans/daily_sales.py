@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,57 +18,59 @@ DAILY_SALES = TableSpec(name="shop.daily_sales", partition_field="day", partitio
 SALES_SCHEMA = T.StructType().add("day", "date").add("n_orders", "long").add("revenue", "decimal(38,2)")
 #: Day of orders without a time. They count nowhere, but replace earlier deliveries.
 NO_DAY = "none"
+#: Orders deliveries by time; struct fields compare from left to right.
+PLACE = "struct(load_ts, load_id, line_no)"
 
 
 class DailySales:
-    """The sales table of one run, with each order's current delivery beside it.
+    """The sales table of one run, and a log of the deliveries that were current at some time.
 
-    Current deliveries lie in a folder per day. A batch writes the days that it touches anew, in folders of its own,
-    and the sales of these days alone. Nothing else is read in full but the ids of orders.
+    An entry of the log says which delivery of an order counts on a day, or that the order has left that day. So the
+    latest entries of a day are all that its sales need, and a batch computes only the days that it touches.
     """
 
     def __init__(self, spark: SparkSession, path: str, delivered: T.StructType):
         self.spark, self.path = spark, path
-        self._schema = T.StructType([*delivered.fields, T.StructField("day_id", T.StringType())])
-        self._folders: dict[str, str] = {}
+        self._delivery = delivered.names
+        self._entry = T.StructType([*delivered.fields, T.StructField("day_id", T.StringType()), T.StructField("left_day", T.BooleanType())])
         self._batches = 0
 
-    def _current(self, days: list[str]) -> DataFrame:
-        folders = [self._folders[day] for day in days if day in self._folders]
-        if not folders:
-            return self.spark.createDataFrame([], self._schema)
-        rows = self.spark.read.schema(self._schema).option("basePath", f"{self.path}/current")
-        return rows.parquet(*folders).select(self._schema.names)
+    def _log(self) -> DataFrame:
+        if not self._batches:
+            return self.spark.createDataFrame([], self._entry)
+        return self.spark.read.schema(self._entry).parquet(*(f"{self.path}/log/{k}" for k in range(self._batches)))
 
     def refresh(self, delivered: DataFrame) -> list[str]:
         """Take in a batch of ``order_id, order_ts, amount, load_ts, load_id, line_no`` and return the days that it
         changed. The latest (load_ts, load_id, line_no) of an order is current, in whatever batch it comes."""
-        self._batches += 1
-        folder = f"{self.path}/current/batch={self._batches}"
-        place = F.struct("load_ts", "load_id", "line_no")
+        delivery = F.struct(*self._delivery, "day_id")
         day_id = F.coalesce(partition_id("order_ts", "DAY"), F.lit(NO_DAY))
-        new = delivered.withColumn("day_id", day_id).groupBy("order_id").agg(F.max_by(F.struct(*self._schema.names), place).alias("new"))
-        old = self._current(list(self._folders)).select("order_id", F.struct(*self._schema.names).alias("old"))
+        new = delivered.withColumn("day_id", day_id).groupBy("order_id").agg(F.max_by(delivery, F.expr(PLACE)).alias("new"))
+        old = self._log().where("NOT left_day").groupBy("order_id").agg(F.max_by(delivery, F.expr(PLACE)).alias("old"))
         later = F.expr("old IS NULL OR (new.load_ts, new.load_id, new.line_no) > (old.load_ts, old.load_id, old.line_no)")
-        changes = reread(self.spark, new.join(old, "order_id", "left").where(later), f"{self.path}/changes/{self._batches}")
+        changes = reread(self.spark, new.join(old, "order_id", "left").where(later), f"{self.path}/changes/{uuid.uuid4().hex}")
         # As many as there are days: names of partitions.
         touched = [r.day for r in changes.select(F.explode(F.array("old.day_id", "new.day_id")).alias("day")).distinct().collect() if r.day]
         if not touched:
             return []
-        stay = self._current(touched).join(changes.select("order_id"), "order_id", "left_anti")
-        rows = stay.select(self._schema.names).union(changes.select("new.*"))
-        rows.hint("rebalance", "day_id").write.partitionBy("day_id").parquet(folder)
-        filled = {name.removeprefix("day_id="): f"{folder}/{name}" for name in names_in(self.spark, folder) if name.startswith("day_id=")}
-        self._folders = {day: at for day, at in self._folders.items() if day not in touched} | filled
+        came = changes.select("new.*", F.lit(False).alias("left_day"))
+        went = changes.where("old.day_id != new.day_id").select(*(f"new.{c}" for c in self._delivery), "old.day_id", F.lit(True).alias("left_day"))
+        came.union(went).repartitionByRange("day_id").sortWithinPartitions("day_id").write.parquet(f"{self.path}/log/{self._batches}")
+        self._batches += 1
         self._overwrite([day for day in touched if day != NO_DAY])
         return sorted(touched)
 
     def _overwrite(self, days: list[str]) -> None:
-        sums = self._current(days).groupBy(utc_date("order_ts").alias("day")).agg(
-            F.count("*").alias("n_orders"), F.sum("amount").cast("decimal(38,2)").alias("revenue")
+        """Compute the named days anew and replace their partitions; a day without orders loses its own."""
+        latest = F.max_by(F.struct("order_ts", "amount", "left_day"), F.expr(PLACE)).alias("latest")
+        current = self._log().where(F.col("day_id").isin(days)).groupBy("order_id", "day_id").agg(latest).where("NOT latest.left_day")
+        sums = current.groupBy("day_id", utc_date("latest.order_ts").alias("day")).agg(
+            F.count("*").alias("n_orders"), F.sum("latest.amount").cast("decimal(38,2)").alias("revenue")
         )
-        if filled := [day for day in days if day in self._folders]:
-            overwrite_partitions(sums, f"{self.path}/sales", DAILY_SALES, filled)
+        sums = reread(self.spark, sums, f"{self.path}/sums/{self._batches}")
+        filled = [r.day_id for r in sums.select("day_id").collect()]
+        if filled:
+            overwrite_partitions(sums.drop("day_id"), f"{self.path}/sales", DAILY_SALES, filled)
         for day in set(days) - set(filled):
             remove_own(self.spark, f"{self.path}/sales/{PARTITION_COLUMN}={day}", self.path)
 
