@@ -30,7 +30,7 @@ TOP = 2000
 ABSORBED = 50
 #: Words, and candidates, that are sent to the tasks in one pass.
 WORDS_A_PASS = 1 << 22
-PHRASES_A_PASS = 1 << 20
+PHRASES_A_PASS = 1 << 19
 #: A task looks at about so many words at once. They are stored in shorter rows, since Spark hands over rows by number.
 PIECE_WORDS = 1 << 19
 ROW_WORDS = 1 << 11
@@ -109,16 +109,19 @@ def _sums(codes: DataFrame, count: Callable[[np.ndarray], tuple[np.ndarray, np.n
     return rows.groupBy(names).agg(F.sum("n").alias("n")).select(F.filter(F.array(*names), lambda w: w > 0).alias("phrase"), "n")
 
 
-def _tries(phrases: DataFrame, words: int) -> list[Broadcast]:
-    """Tries of about PHRASES_A_PASS phrases, parted by their first word."""
-    parts, tries = -(-phrases.count() // PHRASES_A_PASS), []
+def _tries(phrases: DataFrame, words: int) -> Iterator[tuple[Broadcast, bool]]:
+    """Tries of about PHRASES_A_PASS phrases, parted by their first word, and whether there is only one. Each goes
+    when the next is asked for."""
+    parts = -(-phrases.count() // PHRASES_A_PASS)
     for k in range(parts):
         part = phrases.where(F.pmod(F.xxhash64(F.get("phrase", F.lit(0))), F.lit(parts)) == k)
-        columns = part.select([F.coalesce(F.get("phrase", F.lit(w)), F.lit(0)).alias(f"word_{w}") for w in range(words)]).toArrow().columns
+        columns = part.select([F.coalesce(F.get("phrase", F.lit(w)), F.lit(0)).cast("int").alias(f"word_{w}") for w in range(words)]).toArrow().columns
         if len(columns[0]):
             trie = PhraseTrie(np.stack([column.to_numpy() for column in columns], 1))
-            tries.append(phrases.sparkSession.sparkContext.broadcast(vars(trie)))
-    return tries
+            sent = phrases.sparkSession.sparkContext.broadcast(vars(trie))
+            del trie
+            yield sent, parts == 1
+            sent.destroy()
 
 
 def _pairs(piece: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -150,25 +153,28 @@ def _occurrences(sent: Broadcast) -> Callable:
     def find(piece: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         trie = PhraseTrie.of(sent.value)
         found = trie.count(piece)
-        return trie.phrases[found > 0], found[found > 0]
+        return trie.phrases[found > 0].astype(np.int64), found[found > 0]
 
     return find
 
 
 def phrase_counts(codes: DataFrame, path: str, min_count: int = MIN_COUNT, max_words: int = MAX_WORDS) -> DataFrame:
     """``phrase`` and ``n`` of all phrases of two to ``max_words`` words found at least ``min_count`` times."""
-    spark, finds = codes.sparkSession, [_pairs]
+    spark = codes.sparkSession
     stored = spark.read.schema("phrase array<bigint>, n bigint").option("recursiveFileLookup", True)
-    for words in range(2, max_words + 1):
-        for k, find in enumerate(finds):
-            _sums(codes, find, words).where(F.col("n") >= min_count).write.parquet(f"{path}/candidates/words={words}/pass={k}")
-        tries = _tries(stored.parquet(f"{path}/candidates/words={words}"), words)
-        finds = [_longer(trie, words + 1, len(tries) == 1) for trie in tries]
-        if not finds:
+
+    def add(rows: DataFrame, find: Callable, words: int, folder: str) -> None:
+        _sums(rows, find, words).where(F.col("n") >= min_count).write.parquet(f"{path}/{folder}")
+
+    add(codes, _pairs, 2, "candidates/words=2")
+    for words in range(3, max_words + 1):
+        for k, (trie, alone) in enumerate(_tries(stored.parquet(f"{path}/candidates/words={words - 1}"), words - 1)):
+            add(codes, _longer(trie, words, alone), words, f"candidates/words={words}/pass={k}")
+        if not exists(spark, f"{path}/candidates/words={words}"):
             break
     fewer = codes.coalesce(-(-codes.rdd.getNumPartitions() // PARTITIONS_A_COUNT))
-    for k, trie in enumerate(_tries(stored.parquet(f"{path}/candidates"), max_words)):
-        _sums(fewer, _occurrences(trie), max_words).write.parquet(f"{path}/counts/pass={k}")
+    for k, (trie, _) in enumerate(_tries(stored.parquet(f"{path}/candidates"), max_words)):
+        add(fewer, _occurrences(trie), max_words, f"counts/pass={k}")
     return stored.parquet(f"{path}/counts" if exists(spark, f"{path}/counts") else f"{path}/candidates")
 
 
