@@ -32,7 +32,7 @@ ABSORBED = 50
 WORDS_A_PASS = 1 << 22
 PHRASES_A_PASS = 1 << 19
 #: A task looks at about so many words at once. They are stored in shorter rows, since Spark hands over rows by number.
-PIECE_WORDS = 1 << 19
+PIECE_WORDS = 1 << 17
 ROW_WORDS = 1 << 9
 #: Each task that counts candidates sends a number for nearly all of them, so it reads so many partitions.
 PARTITIONS_A_COUNT = 4
