@@ -209,7 +209,7 @@ def partition_name_valid(dp: Column, unit: Column) -> Column:
     m = F.when(F.length(dp) >= 6, F.substring(dp, 5, 2).try_cast("int")).otherwise(F.lit(1))
     d = F.when(F.length(dp) >= 8, F.substring(dp, 7, 2).try_cast("int")).otherwise(F.lit(1))
     h = F.when(F.length(dp) >= 10, F.substring(dp, 9, 2).try_cast("int")).otherwise(F.lit(0))
-    digits_ok = dp.rlike("^[0-9]+$") & (F.length(dp) == length)
+    digits_ok = dp.rlike(r"^[0-9]+\z") & (F.length(dp) == length)
     month_ok = (y >= 1) & (m >= 1) & (m <= 12)
     days_in_month = F.dayofmonth(F.last_day(F.make_date(y, m, F.lit(1))))
     return F.when(unit.isNull(), F.lit(False)).otherwise(
