@@ -11,10 +11,10 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablewright.llm.shingles import WordHashes, split_words
 from tablewright.workspace import reread, run_dir, ship_by_value
@@ -65,12 +65,12 @@ def drop_shared_passages(documents: DataFrame) -> DataFrame:
 
     Words stand between ASCII white space and are compared with A-Z in lower case. Documents are told apart by id
     and text, so rows that repeat both count as one and lose the same. Null texts stay null, a document may be
-    left with an empty text, and other columns pass through.
+    left with an empty text, and other columns pass through, whatever their names. An empty table stays empty.
     """
     spark = documents.sparkSession
     path = run_dir(spark, "passages")
     document = ["_of", "_key"]
-    keyed = documents.withColumn("_of", F.col("doc_id").cast("long")).withColumn("_key", F.xxhash64("text"))
+    keyed = documents.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("_of"), F.xxhash64("text").alias("_key"))
 
     def hashed(text: pa.Scalar, hashes: WordHashes) -> np.ndarray | None:
         words = split_words(text.as_py())
@@ -93,12 +93,15 @@ def drop_shared_passages(documents: DataFrame) -> DataFrame:
                 found = run_hashes(of_word, PASSAGE_WORDS)[starts]
                 yield pa.RecordBatch.from_arrays([pa.repeat(batch.column(0)[k], len(found)), pa.repeat(batch.column(1)[k], len(found)), pa.array(found), pa.array(starts, pa.int32())], [*document, "run", "start"])
 
-    def cut(texts: pd.Series, starts: pd.Series) -> pd.Series:
-        return pd.Series([t if s is None else without_runs(t, np.asarray(s, np.int64)) for t, s in zip(texts, starts, strict=True)], dtype=object)
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = zip(batch.column(1), batch.column(2), strict=True)
+            texts = pa.array([without_runs(text.as_py(), starts.values.to_numpy()) for text, starts in pairs], pa.string())
+            yield pa.RecordBatch.from_arrays([batch.column(0), texts], ["row", "text"])
 
     for task in (anchors, runs, cut):
         ship_by_value(task)
-    texts = keyed.select(*document, F.col("text").cast("binary").alias("text"))
+    texts = keyed.select(*document, F.col("row.text").cast("binary").alias("text"))
     anchored = reread(spark, texts.mapInArrow(anchors, "_of bigint, _key bigint, anchor bigint"), f"{path}/anchors")
     several = anchored.groupBy("anchor").count().where("count > 1").select("anchor")
     wanted = anchored.join(several, "anchor").groupBy(*document).agg(F.collect_set("anchor").alias("anchors"))
@@ -110,6 +113,10 @@ def drop_shared_passages(documents: DataFrame) -> DataFrame:
     counted = compared.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     shared = counted.where(~(F.col("first._of").eqNullSafe(F.col("last._of")) & F.col("first._key").eqNullSafe(F.col("last._key"))))
     gone = compared.join(shared.select("run", "first"), "run").where(~place.eqNullSafe(F.col("first")))
-    gone = gone.groupBy(F.col("_of").alias("_id"), F.col("_key").alias("_text")).agg(F.collect_set("start").alias("_starts"))
-    text = F.pandas_udf(cut, "string")(F.col("text"), F.col("_starts"))
-    return keyed.join(gone, same, "left").withColumn("text", text).select(documents.columns)
+    gone = gone.groupBy(F.col("_of").alias("_id"), F.col("_key").alias("_text")).agg(F.collect_set("start").alias("starts"))
+    gone = reread(spark, gone, f"{path}/gone")
+    # Only texts that change go through Python.
+    changed = keyed.join(gone, same).select("row", "row.text", "starts")
+    changed = changed.mapInArrow(cut, T.StructType().add("row", documents.schema).add("text", "string"))
+    changed = changed.select(*(F.col("text") if c == "text" else F.col("row").getField(c).alias(c) for c in documents.columns))
+    return keyed.join(gone, same, "left_anti").select("row.*").union(changed)

@@ -6,7 +6,7 @@ import numpy as np
 import xxhash
 
 #: Words remembered per Python worker; the memory starts anew beyond it, which changes no result.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 150_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _FINAL = np.uint64(0xBF58476D1CE4E5B9)

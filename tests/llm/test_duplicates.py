@@ -88,6 +88,17 @@ def test_shared_passages_go_from_paragraphs_and_across_lines(spark, odd_document
     assert sorted(map(str, odd.collect())) == sorted(map(str, odd_documents.collect()))
 
 
+def test_passages_leave_other_columns_alone(spark):
+    passage = " ".join(f"w{k}" for k in range(55))
+    rows = [(k, passage, "kept", [k], {"a": k}) for k in range(3)]
+    documents = spark.createDataFrame(rows, "_of long, text string, _key string, starts array<long>, row map<string,long>")
+    documents = documents.withColumn("doc_id", documents["_of"])
+    found = {r.doc_id: r for r in drop_shared_passages(documents).collect()}
+    assert {k: r.text for k, r in found.items()} == {0: passage, 1: "", 2: ""}
+    assert all((r._of, r._key, r.starts, r.row) == (k, "kept", [k], {"a": k}) for k, r in found.items())
+    assert drop_shared_passages(documents.limit(0)).count() == 0
+
+
 def test_lines_of_odd_rows(odd_documents):
     found = drop_repeated_lines(odd_documents, min_documents=3)
     assert found.count() == 10 and drop_repeated_lines(odd_documents.limit(0)).count() == 0
