@@ -409,13 +409,12 @@ def partition_expr(specs: dict[str, TableSpec], value_types: dict[str, T.DataTyp
 
 
 def stored_partition(specs: dict[str, TableSpec]) -> Column:
-    """Stored partition folder of a final row: its partition id, a per-load folder for NULL time
-    partitions, or ``__ALL__`` for unpartitioned tables."""
+    """Stored partition folder of a final row: its partition id, one folder for NULL time partitions, or
+    ``__ALL__`` for unpartitioned tables."""
     time_tables = [n for n, s in specs.items() if s.is_time]
-    null_folder = F.concat(F.lit(NULL_PARTITION + "."), F.col("load_id").cast("string"))
     return (
         F.when(F.col("pid").isNotNull(), F.col("pid"))
-        .when(F.col("table_name").isin(*time_tables), null_folder)
+        .when(F.col("table_name").isin(*time_tables), F.lit(NULL_PARTITION))
         .otherwise(F.lit("__ALL__"))
     )
 

@@ -32,15 +32,19 @@ def storage_schema(schema: T.StructType, spec: TableSpec) -> T.StructType:
 
 
 def layout(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Arrange rows for writing: rebalance by partition id (adaptive execution splits hot
-    partitions and merges small ones), then sort by clustering columns inside each file."""
+    """Arrange rows for writing.
+
+    With clustering columns, each file holds a narrow range of (partition, clustering columns) and is sorted by them,
+    so a filter on these columns skips most files of a large partition. Without, rows are rebalanced by partition id.
+    Either way adaptive execution merges what is small, and a common value is spread over several files.
+    """
     keys = [PARTITION_COLUMN] if spec.is_partitioned else []
-    if keys:
-        df = df.hint("rebalance", *keys)
-    sort_keys = keys + [c for c in spec.clustered_fields if c in df.columns]
-    if spec.clustered_fields:
-        df = df.sortWithinPartitions(*sort_keys)
-    return df
+    clustered = [c for c in spec.clustered_fields if c in df.columns]
+    if not clustered:
+        return df.hint("rebalance", *keys) if keys else df
+    # Maps have no hash.
+    row = F.xxhash64(*(f.name for f in df.schema.fields if "map<" not in f.dataType.simpleString()))
+    return df.repartitionByRange(*keys, *clustered, row).sortWithinPartitions(*keys, *clustered)
 
 
 def write_table(

@@ -22,7 +22,7 @@ from ..operators import loads as L
 from ..operators.partitioning import PARTITION_COLUMN
 from ..operators.schema import field_verdicts, table_fields
 from ..spec import TableSpec, load_specs
-from ..workspace import reread, run_dir, table
+from ..workspace import remove_own, reread, run_dir, table
 
 ORDER_COLUMNS = ("order_id", "order_ts", "order_count", "store_code", "amount", "currency", "status", "note")
 
@@ -178,10 +178,42 @@ FROM landed_orders o JOIN load_batches b USING (load_id) JOIN w USING (load_id)
 
 
 def overwrite_single_partition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validation of loads that name one partition to overwrite."""
+    """Loads that name one partition to overwrite: whether their rows may replace it. Accepted ones do so, in tables
+    that hold the rows of all other loads."""
     i = LoadInputs.read(spark, data_dir)
-    plan = i.plan(spark)
-    return L.single_partition(plan, L.partition_stats(i.landed, plan))
+    plan, path = i.plan(spark), run_dir(spark, "overwrite-single-partition")
+    report = reread(spark, L.single_partition(plan, L.partition_stats(i.landed, plan)), f"{path}/report")
+    replace_named_partitions(spark, i, report, path)
+    return report
+
+
+def replace_named_partitions(spark: SparkSession, inputs: LoadInputs, report: DataFrame, path: str) -> DataFrame:
+    """Write the loads that name no partition into their tables under ``path``, then replace each partition that
+    accepted loads of ``report`` name with the rows of the latest such load. Returns the rows of all these tables.
+
+    A partition whose latest load has no rows is removed. All partitions are replaced by one write, which touches
+    no others.
+    """
+    keys = ["table_name", PARTITION_COLUMN]
+    loads = inputs.load_batches.select("load_id", "load_ts", "table_name", "date_partition")
+    named = report.where("accepted").select("load_id", "n_rows").join(loads, "load_id")
+    latest = F.max_by(F.struct("load_id", "n_rows"), F.struct("load_ts", "load_id")).alias("latest")
+    winners = named.groupBy("table_name", F.col("date_partition").alias(PARTITION_COLUMN)).agg(latest).select(*keys, "latest.*")
+    winners = reread(spark, winners, f"{path}/winners")
+
+    specs = inputs.specs()
+    types = {f.name: f.dataType for f in inputs.landed.schema.fields}
+    others = loads.where("date_partition IS NULL").join(winners.select("table_name").distinct(), "table_name", "left_semi")
+    before = inputs.landed.join(others.drop("date_partition"), "load_id").withColumn("pid", L.partition_expr(specs, types, F.col("load_ts")))
+    before = before.withColumn(PARTITION_COLUMN, L.stored_partition(specs)).select(*inputs.landed.columns, *keys)
+    tables = f"{path}/tables"
+    before.hint("rebalance", *keys).write.partitionBy(*keys).parquet(tables)
+    after = inputs.landed.join(winners.drop("n_rows"), "load_id").select(*before.columns)
+    overwrite = after.hint("rebalance", *keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    overwrite.partitionBy(*keys).parquet(tables)
+    for r in winners.where("n_rows = 0").collect():
+        remove_own(spark, f"{tables}/table_name={r.table_name}/{PARTITION_COLUMN}={r[PARTITION_COLUMN]}", path)
+    return spark.read.schema(before.schema).parquet(tables)
 
 
 # Expected validation in SQL: unit of the target's time partitioning, a name of only digits of the unit's

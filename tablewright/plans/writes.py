@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from ..functions.temporal import MICROS_PER_DAY, utc_date, utc_instant, utc_micros
 from ..operators import loads as L
 from ..operators.partitioning import (
+    NULL_PARTITION,
     PARTITION_COLUMN,
     id_bounds,
     logical_partition,
@@ -129,9 +130,8 @@ def write_time_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = table(spark, data_dir, "landed_orders").join(lb, "load_id")
     value_types = {"order_ts": T.TimestampType()}
     pid = L.partition_expr(specs, value_types, F.col("order_ts"))
-    stored_pid = F.coalesce(pid, F.concat(F.lit("__NULL__."), F.col("load_id").cast("string")))
     (
-        rows.withColumn(PARTITION_COLUMN, stored_pid)
+        rows.withColumn(PARTITION_COLUMN, F.coalesce(pid, F.lit(NULL_PARTITION)))
         .hint("rebalance", "table_name", PARTITION_COLUMN)
         .write.mode("errorifexists")
         .partitionBy("table_name", PARTITION_COLUMN)
