@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -34,7 +35,9 @@ def append_new_records(df: DataFrame, path: str, spec: TableSpec, record_key: li
         stored = read_table(df.sparkSession, path, df.schema, spec).select(*keys)
         if spec.is_partitioned:
             rows = with_partition_id(rows, spec, APPENDED)
-            stored = stored.join(rows.select(PARTITION_COLUMN).distinct(), PARTITION_COLUMN, "left_semi")
+            # Names of partitions, so that the scan opens no other folder.
+            touched = with_partition_id(df, spec, APPENDED).select(PARTITION_COLUMN).distinct().collect()
+            stored = stored.where(F.col(PARTITION_COLUMN).isin([r[0] for r in touched]))
         rows = rows.join(stored, keys, "left_anti").select(*df.columns)
     write_table(rows, path, spec, mode="append")
 

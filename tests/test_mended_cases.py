@@ -51,6 +51,18 @@ def test_delivery_over_two_micro_batches_keeps_all_rows(spark, tmp_path):
     assert len([f for f in os.listdir(path) if f.startswith("partition_id=")]) == 2
 
 
+def test_delivery_reads_only_the_partitions_it_touches(spark, tmp_path):
+    path = str(tmp_path / "t")
+    rows = _days(spark, [(1, "2024-01-01"), (2, "2024-01-02")])
+    sink.append_new_records(rows, path, BY_DAY, ["id"])
+    # Corrupted for the test, so that reading the first day fails.
+    for file in (tmp_path / "t" / "partition_id=20240101").iterdir():
+        file.write_bytes(b"damaged on purpose")
+    sink.append_new_records(_days(spark, [(2, "2024-01-02"), (3, "2024-01-02")]), path, BY_DAY, ["id"])
+    second = read_table(spark, path, rows.schema, BY_DAY).where("partition_id = '20240102'")
+    assert sorted(r.id for r in second.collect()) == [2, 3]
+
+
 def test_failed_overwrite_leaves_the_table(spark, tmp_path):
     path, spec = str(tmp_path / "t"), TableSpec(name="t")
     save_table(spark, spark.range(5), path, spec)
