@@ -6,11 +6,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions.temporal import MICROS_PER_DAY, partition_id, utc_micros
 from ..operators.versions import VersionedTable
-from ..workspace import run_dir, table
+from ..workspace import deal_out, run_dir, table
 
 
 class Refused(Exception):
@@ -39,8 +38,7 @@ def publish_table_versions(spark: SparkSession, data_dir: str, keep_days: int =
     landed = table(spark, data_dir, "landed_orders")
     loads = table(spark, data_dir, "load_batches").select("load_id", partition_id("load_ts", "MONTH").alias("release"))
     # One pass over the rows deals them out, however many releases there are.
-    landed.join(loads, "load_id").write.partitionBy("release").parquet(f"{path}/landed")
-    dealt = spark.read.schema(landed.schema.add("release", T.StringType())).parquet(f"{path}/landed")
+    dealt = deal_out(landed.join(loads, "load_id"), "release", f"{path}/landed")
 
     orders, found = VersionedTable(spark, f"{path}/orders"), []
     for release in sorted(r.release for r in loads.distinct().select("release").distinct().collect()):

@@ -7,6 +7,7 @@ import pytest
 from tablewright.operators import versions
 from tablewright.operators.versions import NewFields, NoSuchVersion, TypeConflict, VersionedTable
 from tablewright.plans.releases import PUBLISH_TABLE_VERSIONS_SQL, publish_table_versions
+from tablewright.workspace import deal_out
 from tests.sql_check import assert_same
 
 
@@ -27,6 +28,12 @@ def test_releases(spark, data_root, folder):
     assert_same(publish_table_versions(spark, path), path, PUBLISH_TABLE_VERSIONS_SQL)
 
 
+def test_rows_of_a_release_come_together(spark, tmp_path):
+    rows = spark.range(0, 1000, 1, 8).selectExpr("id", "if(id % 2 = 0, '202401', '202402') AS release")
+    assert sorted(deal_out(rows, "release", str(tmp_path / "dealt")).collect()) == sorted(rows.collect())
+    assert [len(list((tmp_path / "dealt" / f"release={month}").glob("*.parquet"))) for month in (202401, 202402)] == [1, 1]
+
+
 @pytest.mark.parametrize("moment", ["writing", "auditing", "before", "after"])
 def test_a_failure_leaves_old_or_new_rows(spark, orders, monkeypatch, moment):
     def fail(*_):
