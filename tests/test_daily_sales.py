@@ -41,3 +41,11 @@ def test_only_touched_days_are_written(spark, tmp_path):
     assert sales.refresh(moved) == [] and sales.refresh(first) == []
     assert sales.refresh(batch(3, (1, None, 1))) == ["20240301", "none"]
     assert days() == {3: (2, 56)}
+
+
+def test_a_current_delivery_is_stored_once(spark, tmp_path):
+    noon = dt.datetime(2024, 3, 1, 12)
+    rows = spark.createDataFrame([(i, noon + dt.timedelta(days=i % 9), Decimal(i), noon, 1, i) for i in range(90)], COLUMNS)
+    DailySales(spark, str(tmp_path), rows.schema).refresh(rows)
+    stored = spark.read.option("recursiveFileLookup", True).parquet(*(str(f) for f in tmp_path.iterdir() if f.name not in ("sums", "sales")))
+    assert stored.count() == 90
