@@ -136,7 +136,7 @@ def _longer(sent: Broadcast, words: int, alone: bool) -> Callable:
 
     def find(piece: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         trie = PhraseTrie.of(sent.value)
-        at, states = np.arange(len(piece)), np.zeros(len(piece), np.int64)
+        at, states = trie.starts(piece)
         for word in range(words - 1):
             at, states = trie.advance(piece, at, states, word)
         frequent = np.full(len(piece) + 1, not alone)
@@ -152,8 +152,8 @@ def _longer(sent: Broadcast, words: int, alone: bool) -> Callable:
 def _occurrences(sent: Broadcast) -> Callable:
     def find(piece: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         trie = PhraseTrie.of(sent.value)
-        found = trie.count(piece)
-        return trie.phrases[found > 0].astype(np.int64), found[found > 0]
+        phrases, found = np.unique(trie.occurrences(piece), return_counts=True)
+        return trie.phrases[phrases].astype(np.int64), found
 
     return find
 

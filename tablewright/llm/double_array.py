@@ -72,6 +72,9 @@ class PhraseTrie:
         self.base[slot] = base_of
         self.check[slot[1:]] = slot[parent]
         self.phrase[slot[node]] = np.arange(len(phrases))
+        # Its last place stands for all greater numbers.
+        self.first = np.zeros(int(phrases[:, 0].max()) + 2, bool)
+        self.first[phrases[:, 0]] = True
 
     @classmethod
     def of(cls, parts: dict) -> PhraseTrie:
@@ -94,13 +97,22 @@ class PhraseTrie:
             at, states, read = at[on], following[on], read[on]
         return at, states
 
-    def count(self, codes: np.ndarray) -> np.ndarray:
-        """Occurrences of each phrase; ``codes`` ends with 0."""
-        found = np.zeros(len(self.phrases), np.int64)
-        at = np.arange(len(codes))
-        states = np.zeros(len(codes), np.int64)
+    def starts(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions of words that begin a phrase, and the root as the state of each. A trie of few phrases so
+        passes over most of a text at once."""
+        at = np.flatnonzero(self.first.take(codes, mode="clip"))
+        return at, np.zeros(len(at), np.int64)
+
+    def occurrences(self, codes: np.ndarray) -> np.ndarray:
+        """The number of the phrase for each of its occurrences; ``codes`` ends with 0."""
+        found = []
+        at, states = self.starts(codes)
         for word in range(self.phrases.shape[1]):
             at, states = self.advance(codes, at, states, word)
             accepted = self.phrase[states]
-            found += np.bincount(accepted[accepted >= 0], minlength=len(found))
-        return found
+            found.append(accepted[accepted >= 0])
+        return np.concatenate(found)
+
+    def count(self, codes: np.ndarray) -> np.ndarray:
+        """Occurrences of each phrase; ``codes`` ends with 0."""
+        return np.bincount(self.occurrences(codes), minlength=len(self.phrases))

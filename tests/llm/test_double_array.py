@@ -17,3 +17,9 @@ def test_counts_equal_a_plain_search(words):
     trie = PhraseTrie(np.array([p + (0,) * (3 - len(p)) for p in kept]))
     found = {tuple(w for w in p if w): n for p, n in zip(trie.phrases.tolist(), trie.count(codes).tolist(), strict=True)}
     assert found == {p: seen[p] for p in kept}
+
+
+def test_words_that_begin_no_phrase_are_passed_over():
+    trie = PhraseTrie(np.array([[5, 2], [7, 0]]))
+    assert trie.starts(np.array([2, 5, 2, 9, 7, 8, 5, 0]))[0].tolist() == [1, 4, 6]
+    assert trie.count(np.array([2, 5, 2, 9, 7, 8, 5, 0])).tolist() == [1, 1]
