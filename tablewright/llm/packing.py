@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.tokens import BYTES_PER_ID, encode_documents
+from tablewright.llm.tokens import BYTES_PER_ID, default_tokenizer, encode_documents
 from tablewright.workspace import ship_by_value, table
 
 #: Tokens of a sequence.
@@ -138,12 +138,15 @@ def pack_documents(documents: DataFrame, window: int = WINDOW, tokenizer: bytes
     sequence follow each other without gaps. Null and empty texts are documents of just the end id; a null
     ``doc_id`` stays null, repeated rows are packed as often as they occur, an empty table gives no rows,
     and other columns are ignored.
+
+    Texts are encoded and packed by the same Python worker: a second one for each task would double their memory.
     """
+    tokenizer = tokenizer or default_tokenizer()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence = TaskContext.get().partitionId() * SEQUENCES_PER_TASK
         doc_ids, texts, held = [], [], 0
-        for batch in batches:
+        for batch in encode_documents(batches, tokenizer):
             for doc_id, ids in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 doc_ids.append(doc_id)
                 texts.append(ids.as_py())
@@ -157,7 +160,8 @@ def pack_documents(documents: DataFrame, window: int = WINDOW, tokenizer: bytes
             yield from _parts(block)
 
     ship_by_value(pack)
-    return encode_documents(documents, tokenizer).mapInArrow(pack, PIECE_COLUMNS)
+    narrow = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
+    return narrow.mapInArrow(pack, PIECE_COLUMNS)
 
 
 def _parts(batch: pa.RecordBatch, rows: int = 2000) -> Iterator[pa.RecordBatch]:

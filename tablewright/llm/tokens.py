@@ -14,10 +14,6 @@ import types
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from tablewright.workspace import ship_by_value
 
 #: The id appended to each document.
 END_ID = 1
@@ -92,16 +88,10 @@ def worker_word_ids(tokenizer: bytes) -> WordIds:
     return memory.word_ids
 
 
-def encode_documents(documents: DataFrame, tokenizer: bytes | None = None) -> DataFrame:
-    """``doc_id`` and ``ids`` (binary) of every document. A null text counts as empty: just the end id."""
-    tokenizer = tokenizer or default_tokenizer()
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        word_ids = worker_word_ids(tokenizer)
-        for batch in batches:
-            ids = pa.array([word_ids.encode(text.as_py()) for text in batch.column(1)], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["doc_id", "ids"])
-
-    ship_by_value(encode)
-    narrow = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    return narrow.mapInArrow(encode, "doc_id bigint, ids binary")
+def encode_documents(batches: Iterator[pa.RecordBatch], tokenizer: bytes) -> Iterator[pa.RecordBatch]:
+    """``doc_id`` and ``ids`` (binary) of the documents that a task reads, given as ``doc_id`` and ``text`` (binary).
+    A null text counts as empty: just the end id."""
+    word_ids = worker_word_ids(tokenizer)
+    for batch in batches:
+        ids = pa.array([word_ids.encode(text.as_py()) for text in batch.column(1)], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["doc_id", "ids"])

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.llm.shingles import REMEMBERED_WORDS
 from tablewright.workspace import reread, run_dir, ship_by_value, table
 
 #: Labels used at most (16 bytes each, sent to every executor); more are thinned out by a hash of the id.
@@ -137,7 +138,7 @@ def toxic_passages(documents: DataFrame, weights: dict[str, float]) -> DataFrame
                 scores = []
                 for place, word in enumerate(words):
                     if word not in known:
-                        if len(known) > 500_000:
+                        if len(known) >= REMEMBERED_WORDS:
                             known.clear()
                         known[word] = next((weights[unit] for unit in _units(word) if unit in weights), None)
                     if (score := known[word]) is not None:

@@ -43,6 +43,11 @@ def test_sequences_are_nearly_full(spark):
     assert sum(p.length for p in pieces) / (256 * len({p.sequence_id for p in pieces})) > 0.97
 
 
+def test_a_task_packs_with_one_python_worker(odd_documents, capsys):
+    pack_documents(odd_documents).explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+
+
 def test_least_squares_is_exact_where_a_solution_exists():
     matrix = np.array([[2.0, 1, 0], [0, 1, 1], [0, 0, 3]])
     assert non_negative_least_squares(matrix, matrix @ [3, 0, 5]) == pytest.approx([3, 0, 5])
