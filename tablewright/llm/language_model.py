@@ -13,12 +13,12 @@ the rest are joined by word.
 from __future__ import annotations
 
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -26,10 +26,10 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.shingles import split_words
+from tablewright.llm.shingles import split_texts
 from tablewright.workspace import reread, run_dir, ship_by_value, table
 
-#: Words whose counts every task knows.
+#: Words whose counts every task knows, at most, besides those with classes of their own.
 FREQUENT_WORDS = 1 << 18
 #: Frequent tokens that are classes of their own, and the classes that the others share.
 OWN_CLASSES, SHARED_CLASSES = 48, 16
@@ -39,69 +39,99 @@ BUCKETS = 4096
 STEP_TOKENS = 1 << 13
 LEARNING_RATE = 0.3
 ROUNDS = 1
-#: Stands for the end of a text; no word is empty.
-END = b""
+#: Texts that a task splits into words at once.
+TEXTS_AT_ONCE = 2000
+#: Rows of the weight matrix with more tokens than this in a step are summed one by one.
+SMALL_GROUP = 8
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """What tasks need to know of the training tokens."""
 
-    codes: dict[bytes, int]  #: of frequent words, see ``WordCodes``
-    log_counts: np.ndarray  #: log10(count + 1) by rank, from 1; 0 for rank 0
+    frequent: pa.Array  #: words by rank, from 1; the first ones are classes of their own
+    log_counts: np.ndarray  #: log10(count + 1) by rank; 0 for rank 0
     log_sizes: np.ndarray  #: log10 of each class's summed count + 1
     tokens: int
     words: int
 
 
+@dataclass(frozen=True)
+class Tokens:
+    """Tokens of some texts one after another."""
+
+    words: pa.DictionaryArray
+    starts: np.ndarray  #: where each text begins, and the last one ends
+    ranks: np.ndarray  #: among the frequent words, or 0
+    classes: np.ndarray
+    rows: np.ndarray  #: of the weight matrix, see ``features``
+
+
 def shared_class(word: bytes) -> int:
     return OWN_CLASSES + zlib.crc32(word[-2:]) % SHARED_CLASSES
 
 
-class WordCodes(dict):
-    """Class (8 bits), rank among the frequent words or 0 (24 bits) and hash (24 bits) of a word in one number."""
+def _split(batch: pa.RecordBatch, column: int) -> Iterator[tuple[pa.RecordBatch, pa.DictionaryArray, np.ndarray]]:
+    """Parts of a batch with the words of their texts, A-Z in lower case, and where each text begins."""
+    for k in range(0, batch.num_rows, TEXTS_AT_ONCE):
+        part = batch.slice(k, TEXTS_AT_ONCE)
+        lower = pc.ascii_lower(part.column(column).view(pa.string())).view(pa.binary())
+        yield part, *split_texts(lower)
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 4 * FREQUENT_WORDS:
-            return self.code(word, 0, shared_class(word))
-        code = self[word] = self.code(word, 0, shared_class(word))
-        return code
 
-    @staticmethod
-    def code(word: bytes, rank: int, own: int) -> int:
-        return own | rank << 8 | (xxhash.xxh3_64_intdigest(word) & 0xFFFFFF) << 32
+def look_up(words: pa.DictionaryArray, starts: np.ndarray, vocabulary: Vocabulary) -> Tokens:
+    """What the model needs to know of each token; every distinct word is looked up once."""
+    distinct, places = words.dictionary.to_numpy(zero_copy_only=False), words.indices.to_numpy()
+    ranks = pc.index_in(words.dictionary, value_set=vocabulary.frequent).fill_null(-1).to_numpy() + 1
+    shared = np.fromiter(map(shared_class, distinct), np.int64, len(distinct))
+    classes = np.where((ranks > 0) & (ranks <= OWN_CLASSES), ranks - 1, shared)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct)) & np.uint64(0xFFFFFF)
+    return Tokens(words, starts, ranks[places], classes[places], features(hashes.astype(np.int64)[places], starts))
 
 
 def count_tokens(documents: DataFrame) -> DataFrame:
     """``word`` and ``n`` over all texts, with the empty word for the ends of texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[bytes] = Counter()
+        held: list[pa.RecordBatch] = []
         for batch in batches:
-            for text in batch.column(0):
-                counts.update(split_words(text.as_py()))
-            counts[END] += batch.num_rows
-            if len(counts) > 1_000_000:
-                yield from _counted(counts)
-                counts.clear()
-        yield from _counted(counts)
+            for _, words, _ in _split(batch, 0):
+                n = np.bincount(words.indices.to_numpy(), minlength=len(words.dictionary))
+                held.append(pa.RecordBatch.from_arrays([words.dictionary, pa.array(n, pa.int64())], ["word", "n"]))
+                if sum(part.num_rows for part in held) > 1_000_000:
+                    yield from _summed(held)
+                    held = []
+        if held:
+            yield from _summed(held)
 
     ship_by_value(count)
     texts = documents.select(F.col("text").cast("binary"))
     return texts.mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _counted(counts: Counter[bytes]) -> Iterator[pa.RecordBatch]:
-    words, numbers = pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())
-    whole = pa.RecordBatch.from_arrays([words, numbers], ["word", "n"])
-    return (whole.slice(k, 50_000) for k in range(0, whole.num_rows, 50_000))
+def _summed(counts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    summed = pa.Table.from_batches(counts).group_by("word", use_threads=False).aggregate([("n", "sum")])
+    return summed.select(["word", "n_sum"]).rename_columns(["word", "n"]).to_batches(max_chunksize=50_000)
 
 
 def gather_vocabulary(counts: DataFrame) -> Vocabulary:
-    """Totals over all counts, and the frequent words."""
-    frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()
-    own = {bytes(row.word): k for k, row in enumerate(frequent[:OWN_CLASSES])}
-    codes = {w: WordCodes.code(w, k + 1, own.get(w, -1) if w in own else shared_class(w)) for k, w in enumerate(bytes(r.word) for r in frequent)}
+    """Totals over all counts, and the frequent words.
+
+    Words are frequent from a least count on, found from the number of words at each level of counts. So
+    only the frequent words themselves leave the tasks, however many tasks there are.
+    """
+    level = F.floor(16 * F.log2("n"))
+    least, room = None, FREQUENT_WORDS
+    for row in counts.groupBy(level.alias("level")).agg(F.count("*").alias("words")).orderBy(F.desc("level")).collect():
+        room -= row.words
+        if room < 0:
+            break
+        least = row.level
+    top = counts.select("word", "n").orderBy(F.desc("n"), "word").limit(OWN_CLASSES).toArrow()
+    others = counts.select("word", "n").where(level >= F.lit(least)).toArrow()
+    own = top["word"].combine_chunks()
+    others = others.filter(pc.invert(pc.is_in(others["word"], value_set=own)))
+    frequent = pa.concat_tables([top, others])
     ending = F.crc32(F.substring("word", -2, 2)) % SHARED_CLASSES
     sizes = np.ones(CLASSES)  # one for all unknown words of a shared class
     sizes[:OWN_CLASSES] = 1e-300
@@ -109,41 +139,64 @@ def gather_vocabulary(counts: DataFrame) -> Vocabulary:
     for row in counts.groupBy(ending.alias("ending")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
         sizes[OWN_CLASSES + row.ending] += row.n + row.words
         tokens, words = tokens + row.n, words + row.words
-    for word, k in own.items():
-        n = frequent[k].n + 1
-        sizes[k] = n
-        sizes[shared_class(word)] -= n
-    log_counts = np.log10(np.array([0] + [row.n for row in frequent], float) + 1)
-    return Vocabulary(codes, log_counts, np.log10(sizes), tokens, words)
-
-
-def features(codes: np.ndarray) -> np.ndarray:
-    """Rows of the weight matrix for each token of a text: word before, skip, and both."""
-    hashes = codes >> 32
-    before = np.concatenate([[1, 1], hashes])
-    one, two = before[1:-1], before[:-2]
+    for k, (word, n) in enumerate(zip(own.to_pylist(), top["n"].to_pylist(), strict=True)):
+        sizes[k] = n + 1
+        sizes[shared_class(word)] -= n + 1
+    log_counts = np.log10(np.concatenate([[0], frequent["n"].to_numpy()]) + 1.0)
+    return Vocabulary(frequent["word"].combine_chunks(), log_counts, np.log10(sizes), tokens, words)
+
+
+def features(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Rows of the weight matrix for each token of some texts: word before, skip, and both."""
+    one, two = np.ones((2, len(hashes)), np.int64)
+    one[1:], two[2:] = hashes[:-1], hashes[:-2]
+    begins = starts[:-1]
+    one[begins] = two[begins] = 1
+    two[np.minimum(begins + 1, len(two) - 1)] = 1  # the second token, or the first one of the next text
     both = (one * 0x9E3779B1 + two * 0x85EBCA77) >> 7
     return np.stack([one % BUCKETS, BUCKETS + two % BUCKETS, 2 * BUCKETS + both % BUCKETS])
 
 
-def log_class_probabilities(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Natural logs, one row per token."""
-    scores = weights[-1] + weights[rows[0]]
-    scores += weights[rows[1]]
-    scores += weights[rows[2]]
-    scores -= scores.max(axis=1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+def class_scores(weights: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Scores of all classes, one row per token, their exponentials, and the sums of these by token."""
+    scores = weights.take(rows[0], axis=0)
+    scores += weights[-1]
+    scores += weights.take(rows[1], axis=0)
+    scores += weights.take(rows[2], axis=0)
+    with np.errstate(over="ignore"):
+        powers = np.exp(scores)
+        sums = np.einsum("ij->i", powers)
+    if not ((sums > 1e-30) & (sums < 1e30)).all():  # too far from 1 for single precision
+        scores -= scores.max(axis=1, keepdims=True)
+        powers = np.exp(scores)
+        sums = np.einsum("ij->i", powers)
+    return scores, powers, sums
+
+
+def sums_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct numbers in ``rows``, how often each occurs, and the sums of their ``values``."""
+    order = np.argsort(rows.astype(np.uint16), kind="stable")
+    in_order, values = rows[order], values.take(order, axis=0)
+    starts = np.flatnonzero(np.diff(in_order, prepend=-1))
+    sizes = np.diff(starts, append=len(rows))
+    sums = values.take(starts, axis=0)
+    small = sizes <= SMALL_GROUP
+    for k in range(1, SMALL_GROUP):
+        longer = np.flatnonzero(small & (sizes > k))
+        sums[longer] += values.take(starts[longer] + k, axis=0)
+    for group in np.flatnonzero(~small):
+        sums[group] = values[starts[group] : starts[group] + sizes[group]].sum(axis=0)
+    return in_order[starts], sizes, sums
 
 
 def gradient_step(weights: np.ndarray, spread: np.ndarray, seen: np.ndarray, rows: np.ndarray, classes: np.ndarray) -> None:
     """One step on some tokens; ``spread`` gathers squared gradients and ``seen`` tokens by row."""
-    error = np.exp(log_class_probabilities(weights, rows))
+    _, error, sums = class_scores(weights, rows)
+    error /= sums[:, None]
     error[np.arange(len(classes)), classes] -= 1
     for feature in rows:
-        order = np.argsort(feature, kind="stable")
-        ids, starts, counts = np.unique(feature[order], return_index=True, return_counts=True)
-        slope = np.add.reduceat(error[order], starts)
-        spread[ids] += (slope * slope).sum(axis=1)
+        ids, counts, slope = sums_by_row(feature, error)
+        spread[ids] += np.einsum("ij,ij->i", slope, slope)
         seen[ids] += counts
         weights[ids] -= LEARNING_RATE * slope / np.sqrt(spread[ids] + 1)[:, None]
 
@@ -154,7 +207,7 @@ def train_round(documents: DataFrame, vocabulary, weights: np.ndarray) -> np.nda
     known, start = vocabulary, spark.sparkContext.broadcast(weights)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, own = WordCodes(known.value.codes), start.value.copy()
+        own = start.value.copy()
         spread, seen = np.zeros(len(own), np.float32), np.zeros(len(own), np.int64)
         rows, classes, held = [], [], 0
 
@@ -164,15 +217,16 @@ def train_round(documents: DataFrame, vocabulary, weights: np.ndarray) -> np.nda
                 gradient_step(own, spread, seen, tokens[:, k : k + STEP_TOKENS], of_token[k : k + STEP_TOKENS])
 
         for batch in batches:
-            for text in batch.column(0):
-                words = [*split_words(text.as_py()), END]
-                coded = np.fromiter(map(codes.__getitem__, words), np.int64, len(words))
-                rows.append(features(coded))
-                classes.append(coded & 255)
-                held += len(words)
-                if held >= STEP_TOKENS:
-                    learn()
-                    rows, classes, held = [], [], 0
+            for _, words, starts in _split(batch, 0):
+                tokens, begin = look_up(words, starts, known.value), 0
+                for end in starts[1:].tolist():
+                    if held + end - begin >= STEP_TOKENS or end == starts[-1]:
+                        rows.append(tokens.rows[:, begin:end])
+                        classes.append(tokens.classes[begin:end])
+                        held, begin = held + end - begin, end
+                    if held >= STEP_TOKENS:
+                        learn()
+                        rows, classes, held = [], [], 0
         if rows:
             learn()
         touched = np.flatnonzero(seen)
@@ -211,31 +265,30 @@ def language_model_scores(documents: DataFrame, training: DataFrame) -> DataFram
     model = spark.sparkContext.broadcast(weights)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, weights = vocabulary.value, model.value
-        codes, row = WordCodes(known.codes), TaskContext.get().partitionId() << 33
+        known, weights, row = vocabulary.value, model.value, TaskContext.get().partitionId() << 33
         for whole in batches:
-            for batch in (whole.slice(k, 1000) for k in range(0, whole.num_rows, 1000)):
-                found = {"row": [], "n_tokens": [], "n_known": [], "counted": [], "classed": [], "rare": []}
-                for text in batch.column(1):
-                    words = [*split_words(text.as_py()), END]
-                    coded = np.fromiter(map(codes.__getitem__, words), np.int64, len(words))
-                    classes, ranks, rows = coded & 255, coded >> 8 & 0xFFFFFF, features(coded)
-                    classed = -known.log_sizes[classes].sum()
-                    for k in range(0, len(words), STEP_TOKENS):
-                        part = slice(k, k + STEP_TOKENS)
-                        logs = log_class_probabilities(weights, rows[:, part])
-                        classed += logs[np.arange(len(logs)), classes[part]].sum(dtype=float) / np.log(10)
-                    found["row"].append(row)
-                    found["n_tokens"].append(len(words))
-                    found["n_known"].append(int((ranks > 0).sum()))
-                    found["counted"].append(float(known.log_counts[ranks].sum()))
-                    found["classed"].append(float(classed))
-                    found["rare"].append([words[k] for k in np.flatnonzero(ranks == 0)])
-                    row += 1
-                kinds = [pa.int64()] * 3 + [pa.float64()] * 2 + [pa.list_(pa.binary())]
-                arrays = [pa.array(v, kind) for v, kind in zip(found.values(), kinds, strict=True)]
-                # "row" stands for the row itself, since ids may repeat or be null.
-                yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], ["doc_id", *found])
+            for batch, words, starts in _split(whole, 1):
+                tokens, begins = look_up(words, starts, known), starts[:-1]
+                classed = -known.log_sizes[tokens.classes]
+                for k in range(0, len(classed), STEP_TOKENS):
+                    part = slice(k, k + STEP_TOKENS)
+                    scores, _, sums = class_scores(weights, tokens.rows[:, part])
+                    classed[part] += (scores[np.arange(len(scores)), tokens.classes[part]] - np.log(sums)) / np.log(10)
+                rare = np.flatnonzero(tokens.ranks == 0)
+                found = {
+                    "doc_id": batch.column(0),
+                    # Stands for the row itself, since ids may repeat or be null.
+                    "row": pa.array(np.arange(row, row + len(begins)), pa.int64()),
+                    "n_tokens": pa.array(np.diff(starts), pa.int64()),
+                    "n_known": pa.array(np.add.reduceat(tokens.ranks > 0, begins, dtype=np.int64)),
+                    "counted": pa.array(np.add.reduceat(known.log_counts[tokens.ranks], begins)),
+                    "classed": pa.array(np.add.reduceat(classed, begins)),
+                    "rare": pa.ListArray.from_arrays(
+                        pa.array(np.searchsorted(rare, starts), pa.int32()), words.dictionary.take(words.indices.take(pa.array(rare)))
+                    ),
+                }
+                row += len(begins)
+                yield pa.RecordBatch.from_pydict(found)
 
     ship_by_value(score)
     scored = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(

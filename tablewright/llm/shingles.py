@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 #: Words remembered per Python worker; the memory starts anew beyond it, which changes no result.
@@ -27,6 +29,15 @@ def split_words(text: bytes | None) -> list[bytes]:
     return text.lower().split() if text else []
 
 
+def split_texts(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Words of many texts (binary) one after another, split at ASCII white space, with an empty word for the end of
+    each text, and the place where each text begins (and the last one ends). A null text is empty."""
+    # Arrow's functions for ASCII take strings. They work on single bytes, so the texts need not be valid UTF-8.
+    closed = pc.binary_join_element_wise(texts.view(pa.string()), "", " ", null_handling="replace", null_replacement="")
+    words = pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(closed))
+    return words.values.view(pa.binary()).dictionary_encode(), words.offsets.to_numpy()
+
+
 def _mixed(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> np.uint64(31))) * _FINAL
     return values ^ (values >> np.uint64(29))

@@ -5,6 +5,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tablewright.llm import language_model, quality, secrets, toxicity, url_filter
@@ -118,3 +120,35 @@ def test_language_model_beats_counts_on_held_out_texts(spark, odd_documents):
     for r in held_out:
         assert math.isclose(r.base_score, sum(math.log10((counts[w] + 1) / total) for w in [*rows[r.doc_id][1].split(), ""]))
     assert sum(r.score for r in held_out) > 0.95 * sum(r.base_score for r in held_out)
+
+
+def test_frequent_words_are_chosen_by_a_least_count(spark, monkeypatch):
+    # Word k of 300 occurs in k of 300 texts; the last 100 words occur once.
+    texts = [" ".join([*(f"w{k}" for k in range(i + 1, 301)), *([f"once{i}"] if i < 100 else [])]) for i in range(300)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    whole = {r.doc_id: r for r in language_model.language_model_scores(documents, documents).collect()}
+    monkeypatch.setattr(language_model, "FREQUENT_WORDS", 120)
+    counts = language_model.count_tokens(documents)
+    vocabulary = language_model.gather_vocabulary(counts)
+    words = vocabulary.frequent.to_pylist()
+    assert language_model.OWN_CLASSES < len(words) == len(set(words)) <= 120
+    assert set(words) == {r.word for r in counts.collect() if math.log10(r.n + 1) >= vocabulary.log_counts[1:].min() - 1e-9}
+    for r in language_model.language_model_scores(documents, documents).collect():
+        assert (r.n_tokens, r.n_known) == (whole[r.doc_id].n_tokens, whole[r.doc_id].n_known)
+        assert (r.base_score, r.score) == pytest.approx((whole[r.doc_id].base_score, whole[r.doc_id].score), rel=1e-5)
+
+
+def test_class_scores_of_any_size_and_sums_by_row():
+    numbers = np.random.default_rng(2)
+    rows = np.stack([numbers.integers(k * 20, k * 20 + 20, 500) for k in range(3)])
+    for size in (1, 60):
+        weights = numbers.normal(0, size, (61, 8)).astype(np.float32)
+        exact = weights.astype(float)[rows].sum(axis=0) + weights[-1]
+        exact -= np.logaddexp.reduce(exact, axis=1, keepdims=True)
+        scores, _, sums = language_model.class_scores(weights, rows)
+        assert np.allclose(scores - np.log(sums)[:, None], exact, atol=1e-3)
+    values = numbers.normal(size=(500, 8))
+    ids, sizes, sums = language_model.sums_by_row(np.concatenate([rows[0][:400], np.arange(100, 200)]), values)
+    for k, i in enumerate(ids):
+        same = np.flatnonzero(np.concatenate([rows[0][:400], np.arange(100, 200)]) == i)
+        assert sizes[k] == len(same) and np.allclose(sums[k], values[same].sum(axis=0))
