@@ -6,14 +6,21 @@ the tokenizers library once per Python worker, and the ids of a text are put tog
 
 from __future__ import annotations
 
+import codecs
+import itertools
 import os
 import re
-import struct
+import string
 import sys
 import types
+from array import array
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+from tablewright.llm.shingles import split_texts
 
 #: The id appended to each document.
 END_ID = 1
@@ -21,24 +28,24 @@ BYTES_PER_ID = 4
 #: Words whose ids a Python worker remembers (about 150 bytes each); it starts anew beyond them, which
 #: changes no result.
 REMEMBERED_WORDS = 400_000
+#: Texts whose distinct words are looked up together.
+TEXTS_AT_ONCE = 2000
 
-#: A Latin word and the ASCII punctuation after it. The tokenizer always separates the two. "<" may begin
-#: a special token and "'" a contraction, so words with these are left whole.
-_WORD_AND_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;=-@\[-`{-~]+)")
-
+#: ASCII punctuation, which the tokenizer always separates from a Latin word before it. "<" may begin a special
+#: token and "'" a contraction, so words with these are left whole.
+_MARKS = string.punctuation.replace("<", "").replace("'", "").encode()
+_LATIN_WORD = re.compile(rb"(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+")
 
 #: A single mark between a letter and white space: words are met more often without it.
-_LAST_MARK = re.compile(rb"(?<=[a-z])([,.])(?=\s)")
-_LATIN_WORD = re.compile(r"[a-zß-öø-ÿ]+")
+_LAST_MARK = r"([a-z])([,.])([\t-\r ])"
 
 
-def _byte_letters() -> dict[int, str]:
-    """How byte-level tokenizers spell letters beyond ASCII: a character for each UTF-8 byte, which is the one
-    with the byte's number if it is visible, else the next free one from 256."""
-    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    hidden = [b for b in range(256) if b not in visible]
-    letter = {b: chr(b) for b in visible} | {b: chr(256 + k) for k, b in enumerate(hidden)}
-    return {c: "".join(letter[b] for b in chr(c).encode()) for c in range(0xDF, 0x100)}
+def _byte_letters() -> str:
+    """How byte-level tokenizers spell each byte: by the character with its number if that is visible, else by
+    the next free one from 256."""
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    free = itertools.count(256)
+    return "".join(chr(b if b in visible else next(free)) for b in range(256))
 
 
 def default_tokenizer() -> bytes:
@@ -56,28 +63,38 @@ class WordIds(dict):
 
         self.tokenizer = Tokenizer.from_buffer(tokenizer)
         self._model, self._letters = self.tokenizer.model, _byte_letters()
+        self._start_anew()
+
+    def _start_anew(self) -> None:
+        self.clear()
+        self[b""] = END_ID.to_bytes(BYTES_PER_ID, "little")  # the end of a text
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        text = word.decode()
-        if _LATIN_WORD.fullmatch(text):  # normalising and splitting would leave it as it is
-            encoded = [token.id for token in self._model.tokenize(text.translate(self._letters))]
-            ids = struct.pack(f"<{len(encoded)}I", *encoded)
-        elif parts := _WORD_AND_MARKS.fullmatch(text):
-            ids = self[parts[1].lower().encode()] + self[parts[2].encode()]
-        else:
-            encoded = self.tokenizer.encode(text, add_special_tokens=False).ids
-            ids = struct.pack(f"<{len(encoded)}I", *encoded)
+            self._start_anew()
+        letters = word.rstrip(_MARKS)
+        if not letters.isalpha() and not _LATIN_WORD.fullmatch(letters):
+            ids = array("I", self.tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
+        elif len(letters) < len(word):
+            ids = self[letters] + self[word[len(letters) :]]
+        else:  # normalising and splitting would only change the case
+            lower = letters.lower() if letters.isascii() else letters.decode().lower().encode()
+            spelt, _ = codecs.charmap_decode(lower, "strict", self._letters)
+            ids = array("I", [token.id for token in self._model.tokenize(spelt)]).tobytes()
         self[word] = ids
         return ids
 
-    def encode(self, text: bytes | None) -> bytes:
-        """Ids of a whole text and the end id; a null text is empty."""
-        text = text or b""
-        if b"<|" not in text:  # a special token is told apart by its letters' case
-            text = _LAST_MARK.sub(rb" \1", text.lower())
-        return b"".join(map(self.__getitem__, text.split())) + END_ID.to_bytes(BYTES_PER_ID, "little")
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Ids of whole texts (binary), each with the end id; a null text is empty."""
+        lower = pc.ascii_lower(texts.view(pa.string())).view(pa.binary())
+        apart = pc.replace_substring_regex(lower, _LAST_MARK, r"\1 \2\3")
+        # A special token is told apart by its letters' case.
+        words, starts = split_texts(pc.if_else(pc.match_substring(texts, "<|"), texts, apart))
+        ids = pa.array(map(self.__getitem__, words.dictionary.to_numpy(zero_copy_only=False)), pa.binary()).take(words.indices)
+        # The ids of all words lie one after another, so a text's ids are a longer stretch of the same bytes.
+        _, offsets, data = ids.buffers()
+        ends = np.frombuffer(offsets, np.int32, len(ids) + 1)[starts]
+        return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(ends), data])
 
 
 def worker_word_ids(tokenizer: bytes) -> WordIds:
@@ -92,6 +109,6 @@ def encode_documents(batches: Iterator[pa.RecordBatch], tokenizer: bytes) -> Ite
     """``doc_id`` and ``ids`` (binary) of the documents that a task reads, given as ``doc_id`` and ``text`` (binary).
     A null text counts as empty: just the end id."""
     word_ids = worker_word_ids(tokenizer)
-    for batch in batches:
-        ids = pa.array([word_ids.encode(text.as_py()) for text in batch.column(1)], pa.binary())
-        yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["doc_id", "ids"])
+    for whole in batches:
+        for batch in (whole.slice(k, TEXTS_AT_ONCE) for k in range(0, whole.num_rows, TEXTS_AT_ONCE)):
+            yield pa.RecordBatch.from_arrays([batch.column(0), word_ids.encode(batch.column(1))], ["doc_id", "ids"])

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewright.llm.tokens import BYTES_PER_ID, default_tokenizer, worker_word_ids
+from tablewright.llm.tokens import BYTES_PER_ID, default_tokenizer, encode_documents
 from tablewright.workspace import run_dir, ship_by_value, table
 
 #: A shard is closed by the document with which it reaches so many tokens.
@@ -45,11 +45,13 @@ class WaveletMatrix:
         planes, before = [], []
         values = values.astype(np.uint16 if not len(values) or values.max() < 1 << 16 else np.uint32)
         for bit in reversed(range(int(values.max()).bit_length() if len(values) else 0)):
-            ones = (values >> bit & 1).astype(bool)
-            planes.append(np.packbits(ones).tobytes())
-            counts = np.add.reduceat(ones, np.arange(0, len(ones), BLOCK_BITS), dtype=np.int64)
+            ones = (values & values.dtype.type(1 << bit)) != 0
+            plane = np.packbits(ones)
+            planes.append(plane.tobytes())
+            counts = np.add.reduceat(np.bitwise_count(plane), np.arange(0, len(plane), BLOCK_BITS // 8), dtype=np.int64)
             before.append(np.concatenate([[0], np.cumsum(counts)]).astype("<u4").tobytes())
-            values = np.concatenate([values[~ones], values[ones]])
+            # Places are faster to take from than a mask is, since the bits follow no pattern.
+            values = np.concatenate([values.take(np.flatnonzero(~ones)), values.take(np.flatnonzero(ones))])
         return planes, before
 
     def _ones(self, plane: int, end: int) -> int:
@@ -144,12 +146,11 @@ def write_token_files(documents: DataFrame, path: str, shard_tokens: int = SHARD
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, number, start, held = TaskContext.get().partitionId(), 0, 0, 0
-        word_ids = worker_word_ids(tokenizer)
         doc_ids, texts = [], []
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+        for batch in encode_documents(batches, tokenizer):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 doc_ids.append(doc_id)
-                texts.append(word_ids.encode(text.as_py()))
+                texts.append(ids.as_py())
                 held += len(texts[-1]) // BYTES_PER_ID
                 if held >= shard_tokens:
                     yield _shard(task, number, start, doc_ids, texts)

@@ -1,11 +1,14 @@
 """Packing and token files give every id back."""
 
+import random
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from tablewright.llm.packing import non_negative_least_squares, pack_documents
-from tablewright.llm.tokens import default_tokenizer
+from tablewright.llm.tokens import WordIds, default_tokenizer
 from tablewright.llm.wavelet import WaveletMatrix, read_token_files, write_token_files
 
 
@@ -77,3 +80,24 @@ def test_empty_table(spark, odd_documents, tmp_path):
     none = odd_documents.limit(0)
     write_token_files(none, str(tmp_path / "files"))
     assert pack_documents(none).count() == read_token_files(spark, str(tmp_path / "files")).count() == 0
+
+
+def test_texts_are_encoded_together_with_one_look_up_for_each_word(expected_ids):
+    class Counted(WordIds):
+        asked = 0
+
+        def __getitem__(self, word):
+            self.asked += 1
+            return super().__getitem__(word)
+
+    # Texts are made up for the test, with special tokens and letters that the tokenizer changes.
+    pick = random.Random(4)
+    letters = [*"abcXYZéÉßÿŸçíÍ÷×,.;:'<>|-_ \t\n\x0b\r\x1c\x85\xa0 012한국Ωσς", "<|endoftext|>"]
+    texts = [None, "", " One, two. Three\x0b", *("".join(pick.choices(letters, k=pick.randrange(40))) for _ in range(2000))]
+    column = pa.array([t if t is None else t.encode() for t in texts], pa.binary())
+    word_ids = Counted(default_tokenizer())
+    assert [_ids(x) for x in word_ids.encode(column).to_pylist()] == [expected_ids(t) for t in texts]
+    assert [_ids(x) for x in word_ids.encode(column.slice(1, 5)).to_pylist()] == [expected_ids(t) for t in texts[1:6]]
+    word_ids.asked = 0
+    word_ids.encode(pa.array([b"one two, three. " * 1000] * 3))
+    assert word_ids.asked < 20
